@@ -41,40 +41,41 @@ def first_seen_keys(df: DataFrame, group: list[str], position: list[str],
     return first.select(F.row_number().over(w).cast("bigint").alias(key), *group)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def sequence_ids(df: DataFrame, order: list[str], key: str,
                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``key`` = 1..n following ``order``; the last order column is integral.
 
     Rows are cut into buckets of the leading order columns plus a block of the
-    last one. A small table of per-bucket counts gives each bucket its offset
-    through a running sum, and rows are numbered inside their bucket, so no
-    task sees more than one block of rows. Rows equal in every order column
-    take consecutive numbers in an unspecified order.
+    last one, and numbered inside their bucket by a window partitioned on the
+    bucket, so no task sees more than one block of rows. A small table of
+    per-bucket counts gives each bucket its offset through a running sum; it
+    is joined on the same bucket columns, so the rows are shuffled once for
+    both the window and the join. NULLs in order columns sort first. Rows
+    equal in every order column take consecutive numbers in an unspecified
+    order.
     """
     last = order[-1]
     lead = order[:-1]
-    blocked = df.withColumn("_block", F.floor(F.col(last) / F.lit(block_rows)))
-    bucket = lead + ["_block"]
-    counts = blocked.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(*[F.col(c).asc_nulls_first() for c in bucket]) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(bucket)],
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    cond = None
-    for i, c in enumerate(bucket):
-        term = blocked[c].eqNullSafe(offsets[f"_o{i}"])
-        cond = term if cond is None else cond & term
-    joined = blocked.join(offsets, cond, "inner")
-    inner = Window.partitionBy(*bucket).orderBy(F.col(last).asc_nulls_first())
-    numbered = joined.withColumn(
-        key, (F.col("_offset") + F.row_number().over(inner)).cast("bigint"))
-    return numbered.drop("_block", "_offset", *[f"_o{i}" for i in range(len(bucket))])
+    # Null-free bucket columns: a NULL flag and a value with NULL replaced.
+    bucket_cols = []
+    exprs = {}
+    for i, c in enumerate(lead):
+        exprs[f"_n{i}"] = F.col(c).isNull()
+        exprs[f"_v{i}"] = F.coalesce(F.col(c), F.lit("").cast(df.schema[c].dataType))
+        bucket_cols += [f"_n{i}", f"_v{i}"]
+    exprs["_block"] = F.coalesce(F.floor(F.col(last) / F.lit(block_rows)), F.lit(-1))
+    bucket_cols.append("_block")
+    blocked = df.withColumns(exprs)
+    counts = blocked.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    sort_keys = []
+    for i in range(len(lead)):
+        sort_keys += [F.col(f"_n{i}").desc(), F.col(f"_v{i}").asc()]
+    sort_keys.append(F.col("_block").asc())
+    before = Window.orderBy(*sort_keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*bucket_cols,
+                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(*bucket_cols).orderBy(F.col(last).asc_nulls_first())
+    numbered = blocked.withColumn("_rank", F.row_number().over(inner))
+    joined = numbered.join(offsets, bucket_cols, "inner")
+    return (joined.withColumn(key, (F.col("_offset") + F.col("_rank")).cast("bigint"))
+            .drop(*bucket_cols, "_offset", "_rank"))

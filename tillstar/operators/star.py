@@ -118,14 +118,13 @@ def keyed_sales(sales: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
         elif name in FACT_NUMBER_FILL:
             c = F.coalesce(c, F.lit(0.0))
         cols.append(c.alias(name))
-    cols += [F.col(c) for c in keep if c not in FACT_COLUMNS]
+    cols += [F.col(c) for c in keep if c not in FACT_COLUMNS[1:]]
     return j.select(*cols)
 
 
-def number_sales(keyed: DataFrame, order: list[str] = INPUT_ORDER) -> DataFrame:
-    """Give every fact row its ``sales_id`` in input order; drop the position."""
-    numbered = sequence_ids(keyed, order, "sales_id")
-    return numbered.select(*FACT_COLUMNS)
+def number_sales(sales: DataFrame, order: list[str] = INPUT_ORDER) -> DataFrame:
+    """Give every sales row its ``sales_id`` in input order."""
+    return sequence_ids(sales, order, "sales_id")
 
 
 @dataclass
@@ -153,6 +152,11 @@ def build_star(sales: DataFrame, with_sales_id: bool = True,
     only aggregate the fact.
     """
     dim_product, dim_store = build_dimensions(sales, order)
-    keyed = keyed_sales(sales, dim_product, dim_store, keep=tuple(order))
-    fact = number_sales(keyed, order) if with_sales_id else keyed.select(*FACT_COLUMNS[1:])
-    return Star(dim_product, dim_store, fact)
+    if with_sales_id:
+        # Numbering first keeps the per-bucket counts a plain scan of the input;
+        # the dimension joins below are broadcast and add no shuffle.
+        numbered = number_sales(sales, order)
+        fact = keyed_sales(numbered, dim_product, dim_store, keep=("sales_id",))
+        return Star(dim_product, dim_store, fact.select(*FACT_COLUMNS))
+    keyed = keyed_sales(sales, dim_product, dim_store, keep=())
+    return Star(dim_product, dim_store, keyed.select(*FACT_COLUMNS[1:]))
