@@ -5,6 +5,7 @@ from rows import EDGE_SALES, raw_frame
 
 from tillstar.operators.clean import parse_sales
 from tillstar.operators.star import build_star
+from tillstar.operators.views import sales_view, star_view
 from tillstar.plans import analytics as A
 from tillstar.plans import reports as R
 
@@ -59,7 +60,7 @@ def test_city_report(spark):
 
 def test_low_support_complements_city_report(spark):
     star = _star(spark)
-    low = {tuple(r)[:3] for r in A.low_support_groups(star).collect()}
+    low = {tuple(r)[:3] for r in A.low_support_groups(star_view(star)).collect()}
     kept = {tuple(r)[:3] for r in R.product_performance_by_city(star).collect()}
     assert low == {("Food", "Southvale", "C")}
     assert not low & kept
@@ -67,16 +68,16 @@ def test_low_support_complements_city_report(spark):
 
 def test_unknown_product_counts_in_store_report_only(spark):
     star = _star(spark)
-    rows = [tuple(r) for r in A.unknown_products(star).collect()]
+    rows = [tuple(r) for r in A.unknown_products(star_view(star)).collect()]
     assert rows == [("Southvale", "C", 1, 5.0)]
 
 
 def test_recent_windows(spark):
     star = _star(spark)
-    rec = {r["product_line"]: tuple(r) for r in A.recent_product_revenue(star).collect()}
+    rec = {r["product_line"]: tuple(r) for r in A.recent_product_revenue(star_view(star)).collect()}
     assert rec["Food"] == ("Food", D(2024, 3, 31), 2, 70.0)
     assert rec["Toys"] == ("Toys", D(2024, 3, 31), 0, 0.0)
-    wow = {(r["city"], r["branch"]): r for r in A.store_week_over_week(star).collect()}
+    wow = {(r["city"], r["branch"]): r for r in A.store_week_over_week(star_view(star)).collect()}
     assert wow[("Northport", "B")]["recent_revenue"] == 0.0
     assert wow[("Northport", "B")]["prior_revenue"] == 30.0
     assert wow[("Northport", "B")]["change_ratio"] == -1.0
@@ -100,3 +101,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     fact = build_star(parse_sales(raw.repartition(5))).fact
     assert fact.agg(F.min("sales_id"), F.max("sales_id"), F.count_distinct("sales_id")).first() \
         == (1, 40, 40)
+
+
+def test_raw_view_equals_warehouse_view(spark):
+    sales = parse_sales(raw_frame(spark, EDGE_SALES * 2))
+    star = build_star(sales)
+    raw_view, wh_view = sales_view(sales), star_view(star)
+    for report in (R.product_line_report, R.store_report, R.city_report, A.city_summary,
+                   A.payment_mix, A.customer_segments, A.store_best_weekday,
+                   A.hourly_profile, A.unknown_products, A.store_dayparts):
+        a = sorted(tuple(r) for r in report(raw_view).collect())
+        b = sorted(tuple(r) for r in report(wh_view).collect())
+        assert a == b, report.__name__

@@ -18,6 +18,8 @@ WHOLE_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
 US_DATE_TEXT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 ISO_DATE_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 TIME_TEXT = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+# Hour 0-23 (one or two digits), minute and optional second 00-59.
+VALID_TIME_TEXT = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
 
 
 def missing_to_null(c: Column) -> Column:
@@ -32,37 +34,28 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_quantity(text: Column) -> Column:
     """Whole numbers, also written with a zero fraction (``3.0``), else NULL."""
-    return F.when(text.rlike(WHOLE_TEXT),
-                  F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("bigint"))
+    return F.when(text.rlike(WHOLE_TEXT), text.try_cast("decimal(38,0)").cast("bigint"))
 
 
 def parse_date(text: Column) -> Column:
-    """``M/d/yyyy`` or ``yyyy-MM-dd`` naming a real calendar day, else NULL."""
-    us = F.when(
-        text.rlike(US_DATE_TEXT),
-        F.concat_ws("-",
-                    F.regexp_extract(text, US_DATE_TEXT, 3),
-                    F.lpad(F.regexp_extract(text, US_DATE_TEXT, 1), 2, "0"),
-                    F.lpad(F.regexp_extract(text, US_DATE_TEXT, 2), 2, "0")))
-    iso = F.when(text.rlike(ISO_DATE_TEXT), text)
-    return F.try_to_date(F.coalesce(us, iso), "yyyy-MM-dd")
+    """``M/d/yyyy`` or ``yyyy-MM-dd`` naming a real calendar day, else NULL.
+
+    The shape is checked first; the strict formatter then rejects days that do
+    not exist (``2/30/2024``) or months past 12.
+    """
+    return (F.when(text.rlike(US_DATE_TEXT), F.try_to_date(text, "M/d/yyyy"))
+             .when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd")))
 
 
 def parse_time(text: Column) -> Column:
     """``H:mm`` or ``H:mm:ss`` with a valid clock reading, as ``HH:mm:ss``."""
-    hour = F.regexp_extract(text, TIME_TEXT, 1).try_cast("int")
-    minute = F.regexp_extract(text, TIME_TEXT, 2).try_cast("int")
-    second = F.coalesce(
-        F.nullif(F.regexp_extract(text, TIME_TEXT, 4), F.lit("")).try_cast("int"),
-        F.lit(0))
-    valid = text.rlike(TIME_TEXT) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(valid, F.format_string("%02d:%02d:%02d", hour, minute, second))
+    padded = F.regexp_replace(text, r"^([0-9]):", "0$1:")
+    full = F.when(F.length(padded) == 5, F.concat(padded, F.lit(":00"))).otherwise(padded)
+    return F.when(text.rlike(VALID_TIME_TEXT), full)
 
 
 def combine_datetime(date: Column, time: Column) -> Column:
     """Zone-less timestamp of a date and an ``HH:mm:ss`` time; NULL if either is."""
-    return F.make_timestamp_ntz(
-        F.year(date), F.month(date), F.dayofmonth(date),
-        F.substring(time, 1, 2).cast("int"),
-        F.substring(time, 4, 2).cast("int"),
-        F.substring(time, 7, 2).cast("int"))
+    # Both parts are already validated, so the zone-less parse cannot fail.
+    return F.to_timestamp_ntz(F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit(" "), time),
+                              F.lit("yyyy-MM-dd HH:mm:ss"))

@@ -61,26 +61,30 @@ def parse_sales(raw: DataFrame, extra: tuple[str, ...] = ("landed_at",)) -> Data
     the till export and the partner export conform to one schema. Columns
     named in ``extra`` that the export has (landing time, for instance) are
     carried after the declared ones.
+
+    The work is staged in three projections (missing tokens, values, the
+    combined timestamp). Catalyst keeps them apart because each later step
+    reads the earlier results several times, so the generated code stays
+    small enough for the JIT.
     """
     df = normalize_headers(raw)
-    text = {c: missing_to_null(_raw(df, c)) for c in
-            TEXT_COLUMNS + DECIMAL_COLUMNS + ["quantity", "date", "time"]}
-    date = parse_date(text["date"])
-    time = parse_time(text["time"])
-    exprs = {
-        **{c: text[c] for c in TEXT_COLUMNS},
-        **{c: parse_decimal(text[c]) for c in DECIMAL_COLUMNS},
-        "quantity": parse_quantity(text["quantity"]),
-        "date": date,
-        "time": time,
-        "datetime": combine_datetime(date, time),
-        "source_file": _raw(df, "source_file"),
-        "source_line": (F.col("source_line").cast("bigint") if "source_line" in df.columns
-                        else F.lit(None).cast("bigint")),
-    }
-    cols = [exprs[f.name].cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields]
-    cols += [F.col(c) for c in extra if c in df.columns]
-    return df.select(*cols)
+    carried = [c for c in extra if c in df.columns]
+    text_cols = TEXT_COLUMNS + DECIMAL_COLUMNS + ["quantity", "date", "time"]
+    source_line = (F.col("source_line").cast("bigint") if "source_line" in df.columns
+                   else F.lit(None).cast("bigint"))
+    tokens = df.select(*[missing_to_null(_raw(df, c)).alias(c) for c in text_cols],
+                       _raw(df, "source_file").alias("source_file"),
+                       source_line.alias("source_line"), *carried)
+    values = tokens.select(
+        *[F.col(c) for c in TEXT_COLUMNS],
+        *[parse_decimal(F.col(c)).alias(c) for c in DECIMAL_COLUMNS],
+        parse_quantity(F.col("quantity")).alias("quantity"),
+        parse_date(F.col("date")).alias("date"),
+        parse_time(F.col("time")).alias("time"),
+        "source_file", "source_line", *carried)
+    typed = values.withColumn("datetime", combine_datetime(F.col("date"), F.col("time")))
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields]
+    return typed.select(*cols, *carried)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:

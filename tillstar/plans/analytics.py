@@ -1,9 +1,9 @@
 """Sales analytics over the star schema.
 
-Each analysis takes a :class:`~tillstar.operators.star.Star` and returns a
+Each analysis takes a sales view (see :mod:`tillstar.operators.views`: the
+loaded fact with its dimension names, or typed raw rows) and returns a
 DataFrame; the matching job of the same name takes ``(spark, folder)`` and
-reads the till export. The fact is enriched with store and product names by
-joining the size-checked dimensions, then grouped once with map-side partial
+reads the till export in one pass. Views are grouped with map-side partial
 aggregation, so hot stores or product lines never concentrate raw rows in one
 task. Money is summed exactly and rounded once (half away from zero).
 """
@@ -16,29 +16,20 @@ from pyspark.sql import functions as F
 from tillstar.functions.calendar import hour_of, in_hours, is_weekend, month_start, weekday_of
 from tillstar.functions.money import as_double, exact_mean, exact_sum, money, round_half_up
 from tillstar.operators import measures as M
-from tillstar.operators.star import Star
+from tillstar.operators.views import known_products
 from tillstar.plans import reports as R
-from tillstar.plans.build import sales_rows, sales_star
+from tillstar.plans.build import raw_sales_view, sales_rows
 from tillstar.plans.sql_text import STAR_SQL_PREFIX, half_up, mean_up, sum_up, units, unrounded
 
 
-def enriched(star: Star, products: str = "left") -> DataFrame:
-    """Fact rows with city, branch and product line attached.
-
-    ``products="inner"`` drops sales without a known product line (key 0).
-    """
-    f = star.fact.join(star.dim_store, "store_id")
-    return f.join(star.dim_product.select("product_id", "product_line"), "product_id", products)
-
-
 def _count():
     return F.count(F.lit(1)).cast("bigint")
 
 
 # Per-city totals -----------------------------------------------------------
 
-def city_summary(star: Star) -> DataFrame:
-    d = M.daily(enriched(star).withColumnRenamed("city", "_city"), ["_city"])
+def city_summary(view: DataFrame) -> DataFrame:
+    d = M.daily(view.withColumnRenamed("city", "_city"), ["_city"])
     g = d.groupBy("_city").agg(
         M.transaction_count().alias("transaction_count"),
         M.revenue().alias("_rev"),
@@ -47,8 +38,8 @@ def city_summary(star: Star) -> DataFrame:
         F.min("date").alias("first_sale_date"),
         F.max("date").alias("last_sale_date"),
         M.active_days().alias("active_days"))
-    stores = star.dim_store.groupBy(F.col("city").alias("_city")).agg(
-        _count().alias("store_count"))
+    stores = (view.groupBy(F.col("city").alias("_city"), "branch").agg(F.count(F.lit(1)))
+              .groupBy("_city").agg(_count().alias("store_count")))
     j = g.join(stores, "_city")
     return j.select(
         F.col("_city").alias("city"), "store_count", "transaction_count",
@@ -59,8 +50,8 @@ def city_summary(star: Star) -> DataFrame:
         M.rounded(F.try_divide(F.col("_rev"), F.col("active_days"))).alias("avg_daily_revenue"))
 
 
-def payment_mix(star: Star) -> DataFrame:
-    g = enriched(star).groupBy("city", "payment").agg(
+def payment_mix(view: DataFrame) -> DataFrame:
+    g = view.groupBy("city", "payment").agg(
         _count().alias("transaction_count"), exact_sum(F.col("total")).alias("_rev"))
     city = Window.partitionBy("city")
     return g.select(
@@ -70,8 +61,8 @@ def payment_mix(star: Star) -> DataFrame:
         .alias("revenue_share"))
 
 
-def customer_segments(star: Star) -> DataFrame:
-    g = enriched(star, "inner").groupBy("product_line", "customer_type", "gender").agg(
+def customer_segments(view: DataFrame) -> DataFrame:
+    g = known_products(view).groupBy("product_line", "customer_type", "gender").agg(
         _count().alias("transaction_count"),
         exact_sum(F.col("total")).alias("_rev"),
         exact_mean(F.col("total")).alias("_avg"),
@@ -82,10 +73,10 @@ def customer_segments(star: Star) -> DataFrame:
                     M.rounded(F.col("_rating")).alias("avg_rating"))
 
 
-def product_line_share(star: Star) -> DataFrame:
+def product_line_share(view: DataFrame) -> DataFrame:
     """Each product line's share of its city's revenue (unknown product included
     in the city total), ranked within the city."""
-    g = enriched(star).groupBy("city", "product_line").agg(exact_sum(F.col("total")).alias("_rev"))
+    g = view.groupBy("city", "product_line").agg(exact_sum(F.col("total")).alias("_rev"))
     city = Window.partitionBy("city")
     with_city = g.withColumn("_city_rev", F.sum("_rev").over(city))
     lines = with_city.where(F.col("product_line").isNotNull())
@@ -97,8 +88,8 @@ def product_line_share(star: Star) -> DataFrame:
         F.rank().over(rank).cast("bigint").alias("share_rank"))
 
 
-def store_city_rank(star: Star) -> DataFrame:
-    g = enriched(star).groupBy("city", "branch").agg(exact_sum(F.col("total")).alias("_rev"))
+def store_city_rank(view: DataFrame) -> DataFrame:
+    g = view.groupBy("city", "branch").agg(exact_sum(F.col("total")).alias("_rev"))
     rank = Window.partitionBy("city").orderBy(F.desc("_rev"))
     city = Window.partitionBy("city")
     return g.select(
@@ -109,33 +100,33 @@ def store_city_rank(star: Star) -> DataFrame:
         .alias("city_share"))
 
 
-def top_stores(star: Star, n: int = 10) -> DataFrame:
+def top_stores(view: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows of the store report in its sort order."""
-    rep = R.sales_by_store(star)
+    rep = R.store_report(view)
     order = Window.orderBy(F.desc("total_revenue"), "city", "branch")
     ranked = rep.select(F.row_number().over(order).cast("bigint").alias("position"),
                         "city", "branch", "transaction_count", "total_revenue", "revenue_rank")
     return ranked.where(F.col("position") <= n).orderBy("position")
 
 
-def top_product_stores(star: Star, k: int = 3, min_count: int = 3) -> DataFrame:
+def top_product_stores(view: DataFrame, k: int = 3, min_count: int = 3) -> DataFrame:
     """City-report groups whose city rank is at most ``k`` (ties at the cut kept)."""
-    rep = R.product_performance_by_city(star, min_count)
+    rep = R.city_report(view, min_count)
     return (rep.where(F.col("city_rank") <= k)
                .select("city", "city_rank", "product_line", "branch", "total_revenue")
                .orderBy("city", "city_rank", "product_line", "branch"))
 
 
-def running_city_revenue(star: Star) -> DataFrame:
-    g = (enriched(star).where(F.col("date").isNotNull())
+def running_city_revenue(view: DataFrame) -> DataFrame:
+    g = (view.where(F.col("date").isNotNull())
          .groupBy("city", "date").agg(exact_sum(F.col("total")).alias("_rev")))
     upto = Window.partitionBy("city").orderBy("date")
     return g.select("city", "date", M.rounded(F.col("_rev")).alias("daily_revenue"),
                     M.rounded(F.sum("_rev").over(upto)).alias("running_revenue"))
 
 
-def quantity_and_income(star: Star) -> DataFrame:
-    g = enriched(star, "inner").groupBy("product_line", "city", "branch").agg(
+def quantity_and_income(view: DataFrame) -> DataFrame:
+    g = known_products(view).groupBy("product_line", "city", "branch").agg(
         _count().alias("transaction_count"),
         F.sum("quantity").cast("bigint").alias("units"),
         exact_sum(F.col("tax_5")).alias("_tax"),
@@ -161,8 +152,8 @@ def store_ratings(sales: DataFrame) -> DataFrame:
                     "missing_ratings")
 
 
-def monthly_store_revenue(star: Star) -> DataFrame:
-    g = (enriched(star).where(F.col("date").isNotNull())
+def monthly_store_revenue(view: DataFrame) -> DataFrame:
+    g = (view.where(F.col("date").isNotNull())
          .groupBy("city", "branch", month_start(F.col("date")).alias("month"))
          .agg(_count().alias("transaction_count"),
               exact_sum(F.col("total")).alias("_rev"),
@@ -172,15 +163,15 @@ def monthly_store_revenue(star: Star) -> DataFrame:
                     M.rounded(F.col("_avg")).alias("avg_transaction_value"))
 
 
-def daily_store_revenue(star: Star) -> DataFrame:
-    g = (enriched(star).where(F.col("date").isNotNull())
+def daily_store_revenue(view: DataFrame) -> DataFrame:
+    g = (view.where(F.col("date").isNotNull())
          .groupBy("city", "branch", "date")
          .agg(_count().alias("transaction_count"), exact_sum(F.col("total")).alias("_rev")))
     return g.select("city", "branch", "date", "transaction_count",
                     M.rounded(F.col("_rev")).alias("total_revenue"))
 
 
-def store_dayparts(star: Star) -> DataFrame:
+def store_dayparts(view: DataFrame) -> DataFrame:
     total = money(F.col("total"))
     aggs = [_count().alias("_rows")]
     for band, (lo, hi) in M.DAYPARTS.items():
@@ -188,7 +179,7 @@ def store_dayparts(star: Star) -> DataFrame:
         aggs += [F.count(F.when(inside, F.lit(1))).cast("bigint").alias(f"{band}_count"),
                  F.try_divide(F.sum(F.when(inside, total)), F.count(F.when(inside, total)))
                  .alias(f"_{band}")]
-    g = enriched(star).groupBy("city", "branch").agg(*aggs)
+    g = view.groupBy("city", "branch").agg(*aggs)
     cols = ["city", "branch"]
     for band in M.DAYPARTS:
         cols += [F.col(f"{band}_count"),
@@ -197,8 +188,8 @@ def store_dayparts(star: Star) -> DataFrame:
     return g.select(*cols, out_of_band.cast("bigint").alias("out_of_band_count"))
 
 
-def weekday_product_revenue(star: Star) -> DataFrame:
-    g = (enriched(star, "inner").where(F.col("date").isNotNull())
+def weekday_product_revenue(view: DataFrame) -> DataFrame:
+    g = (known_products(view).where(F.col("date").isNotNull())
          .groupBy("product_line",
                   weekday_of(F.col("date")).cast("string").alias("day_of_week"))
          .agg(_count().alias("transaction_count"), exact_sum(F.col("total")).alias("_rev")))
@@ -206,22 +197,21 @@ def weekday_product_revenue(star: Star) -> DataFrame:
                     M.rounded(F.col("_rev")).alias("total_revenue"))
 
 
-def store_best_weekday(star: Star) -> DataFrame:
-    d = M.daily(star.fact, ["store_id"])
-    g = d.groupBy("store_id").agg(M.best_weekday().alias("_best"),
-                                  M.weekday_peak(0).alias("sunday_peak"),
-                                  M.weekday_peak(6).alias("saturday_peak"))
-    j = g.join(star.dim_store, "store_id")
+def store_best_weekday(view: DataFrame) -> DataFrame:
+    d = M.daily(view, ["city", "branch"])
+    j = d.groupBy("city", "branch").agg(M.best_weekday().alias("_best"),
+                                        M.weekday_peak(0).alias("sunday_peak"),
+                                        M.weekday_peak(6).alias("saturday_peak"))
     return j.select("city", "branch",
                     F.col("_best")["day"].alias("best_day_of_week"),
                     M.rounded(F.col("_best")["rev"]).alias("best_day_revenue"),
                     "sunday_peak", "saturday_peak")
 
 
-def recent_product_revenue(star: Star) -> DataFrame:
-    anchor = M.latest_date(star.fact)
+def recent_product_revenue(view: DataFrame) -> DataFrame:
+    anchor = M.latest_date(view)
     recent = F.col("date").between(F.date_sub(anchor, 6), anchor)
-    g = enriched(star, "inner").groupBy("product_line").agg(
+    g = known_products(view).groupBy("product_line").agg(
         F.count(F.when(recent, F.lit(1))).cast("bigint").alias("recent_transactions"),
         F.coalesce(F.sum(F.when(recent, money(F.col("total")))),
                    F.lit(0).cast("decimal(28,4)")).alias("_rev"))
@@ -229,12 +219,12 @@ def recent_product_revenue(star: Star) -> DataFrame:
                     M.unrounded(F.col("_rev")).alias("recent_7day_revenue"))
 
 
-def store_week_over_week(star: Star) -> DataFrame:
-    anchor = M.latest_date(star.fact)
+def store_week_over_week(view: DataFrame) -> DataFrame:
+    anchor = M.latest_date(view)
     zero = F.lit(0).cast("decimal(28,4)")
     recent = F.col("date").between(F.date_sub(anchor, 6), anchor)
     prior = F.col("date").between(F.date_sub(anchor, 13), F.date_sub(anchor, 7))
-    g = enriched(star).groupBy("city", "branch").agg(
+    g = view.groupBy("city", "branch").agg(
         F.coalesce(F.sum(F.when(recent, money(F.col("total")))), zero).alias("_recent"),
         F.coalesce(F.sum(F.when(prior, money(F.col("total")))), zero).alias("_prior"))
     return g.select(
@@ -245,10 +235,10 @@ def store_week_over_week(star: Star) -> DataFrame:
         .alias("change_ratio"))
 
 
-def weekend_weekday_monthly(star: Star) -> DataFrame:
+def weekend_weekday_monthly(view: DataFrame) -> DataFrame:
     total = money(F.col("total"))
     weekend = is_weekend(F.col("date"))
-    g = (enriched(star).where(F.col("date").isNotNull())
+    g = (view.where(F.col("date").isNotNull())
          .groupBy("city", "branch", month_start(F.col("date")).alias("month"))
          .agg(F.count(F.when(weekend, F.lit(1))).cast("bigint").alias("weekend_count"),
               F.try_divide(F.sum(F.when(weekend, total)), F.count(F.when(weekend, total)))
@@ -262,8 +252,8 @@ def weekend_weekday_monthly(star: Star) -> DataFrame:
                     M.rounded(F.col("_wd")).alias("weekday_avg_transaction"))
 
 
-def hourly_profile(star: Star) -> DataFrame:
-    g = (star.fact.where(F.col("time").isNotNull())
+def hourly_profile(view: DataFrame) -> DataFrame:
+    g = (view.where(F.col("time").isNotNull())
          .groupBy(hour_of(F.col("time")).alias("hour"))
          .agg(_count().alias("transaction_count"),
               exact_mean(F.col("total")).alias("_avg"),
@@ -273,24 +263,24 @@ def hourly_profile(star: Star) -> DataFrame:
                     M.rounded(F.col("_rev")).alias("total_revenue"))
 
 
-def monthly_product_store_counts(star: Star) -> DataFrame:
-    return (enriched(star, "inner").where(F.col("date").isNotNull())
+def monthly_product_store_counts(view: DataFrame) -> DataFrame:
+    return (known_products(view).where(F.col("date").isNotNull())
             .groupBy("product_line", "city", "branch",
                      F.year("date").alias("year"), F.month("date").alias("month"))
             .agg(_count().alias("transaction_count")))
 
 
-def unknown_products(star: Star) -> DataFrame:
-    g = (enriched(star).where(F.col("product_id") == 0)
+def unknown_products(view: DataFrame) -> DataFrame:
+    g = (view.where(F.col("product_line").isNull())
          .groupBy("city", "branch")
          .agg(_count().alias("transaction_count"), exact_sum(F.col("total")).alias("_rev")))
     return g.select("city", "branch", "transaction_count",
                     M.rounded(F.col("_rev")).alias("total_revenue"))
 
 
-def low_support_groups(star: Star, min_count: int = 3) -> DataFrame:
+def low_support_groups(view: DataFrame, min_count: int = 3) -> DataFrame:
     """Product-and-store groups the city report drops for too few sales."""
-    g = enriched(star, "inner").groupBy("product_line", "city", "branch").agg(
+    g = known_products(view).groupBy("product_line", "city", "branch").agg(
         _count().alias("transaction_count"), exact_sum(F.col("total")).alias("_rev"))
     return (g.where(F.col("transaction_count") < min_count)
              .select("product_line", "city", "branch", "transaction_count",
@@ -301,47 +291,47 @@ def low_support_groups(star: Star, min_count: int = 3) -> DataFrame:
 
 def city_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-city stores, sales, revenue, means, date range and daily revenue."""
-    return city_summary(sales_star(spark, folder))
+    return city_summary(raw_sales_view(spark, folder))
 
 
 def payment_mix_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, revenue and revenue share per payment method in each city."""
-    return payment_mix(sales_star(spark, folder))
+    return payment_mix(raw_sales_view(spark, folder))
 
 
 def customer_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and means by customer type and gender per product line."""
-    return customer_segments(sales_star(spark, folder))
+    return customer_segments(raw_sales_view(spark, folder))
 
 
 def product_line_share_of_city(spark: SparkSession, folder: str) -> DataFrame:
     """Product lines' shares of their city's revenue, ranked in the city."""
-    return product_line_share(sales_star(spark, folder))
+    return product_line_share(raw_sales_view(spark, folder))
 
 
 def store_rank_within_city(spark: SparkSession, folder: str) -> DataFrame:
     """Stores ranked by revenue within their city, with shares."""
-    return store_city_rank(sales_star(spark, folder))
+    return store_city_rank(raw_sales_view(spark, folder))
 
 
 def top_stores_by_revenue(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` highest-revenue stores in report order."""
-    return top_stores(sales_star(spark, folder), n)
+    return top_stores(raw_sales_view(spark, folder), n)
 
 
 def top_product_stores_per_city(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The top ``k`` product-and-store groups of each city."""
-    return top_product_stores(sales_star(spark, folder), k)
+    return top_product_stores(raw_sales_view(spark, folder), k)
 
 
 def running_revenue_by_city_date(spark: SparkSession, folder: str) -> DataFrame:
     """Daily city revenue with its running total."""
-    return running_city_revenue(sales_star(spark, folder))
+    return running_city_revenue(raw_sales_view(spark, folder))
 
 
 def quantity_and_income_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
     """Units, tax, gross income and revenue per product line and store."""
-    return quantity_and_income(sales_star(spark, folder))
+    return quantity_and_income(raw_sales_view(spark, folder))
 
 
 def store_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,62 +341,62 @@ def store_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, sales and mean ticket per store and month."""
-    return monthly_store_revenue(sales_star(spark, folder))
+    return monthly_store_revenue(raw_sales_view(spark, folder))
 
 
 def daily_revenue_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and revenue per store and sale date."""
-    return daily_store_revenue(sales_star(spark, folder))
+    return daily_store_revenue(raw_sales_view(spark, folder))
 
 
 def daypart_averages_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Morning, afternoon and evening counts and means per store."""
-    return store_dayparts(sales_star(spark, folder))
+    return store_dayparts(raw_sales_view(spark, folder))
 
 
 def weekday_revenue_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and sales per product line and weekday."""
-    return weekday_product_revenue(sales_star(spark, folder))
+    return weekday_product_revenue(raw_sales_view(spark, folder))
 
 
 def best_weekday_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's best weekday by revenue, with weekend peaks."""
-    return store_best_weekday(sales_star(spark, folder))
+    return store_best_weekday(raw_sales_view(spark, folder))
 
 
 def recent_7day_revenue_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue of the latest 7 days of data per product line."""
-    return recent_product_revenue(sales_star(spark, folder))
+    return recent_product_revenue(raw_sales_view(spark, folder))
 
 
 def store_recent_vs_prior_week(spark: SparkSession, folder: str) -> DataFrame:
     """Latest 7 days against the 7 before, per store."""
-    return store_week_over_week(sales_star(spark, folder))
+    return store_week_over_week(raw_sales_view(spark, folder))
 
 
 def weekend_weekday_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
     """Weekend and weekday counts and means per store and month."""
-    return weekend_weekday_monthly(sales_star(spark, folder))
+    return weekend_weekday_monthly(raw_sales_view(spark, folder))
 
 
 def hourly_transaction_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and mean ticket per hour of day across the chain."""
-    return hourly_profile(sales_star(spark, folder))
+    return hourly_profile(raw_sales_view(spark, folder))
 
 
 def monthly_counts_by_product_city(spark: SparkSession, folder: str) -> DataFrame:
     """Sales counts per product line, store, year and month."""
-    return monthly_product_store_counts(sales_star(spark, folder))
+    return monthly_product_store_counts(raw_sales_view(spark, folder))
 
 
 def unknown_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per store: sales without a product line and their revenue."""
-    return unknown_products(sales_star(spark, folder))
+    return unknown_products(raw_sales_view(spark, folder))
 
 
 def low_support_product_stores(spark: SparkSession, folder: str, min_count: int = 3) -> DataFrame:
     """Groups below the city report's minimum support."""
-    return low_support_groups(sales_star(spark, folder), min_count)
+    return low_support_groups(raw_sales_view(spark, folder), min_count)
 
 
 # Reference SQL (DuckDB) --------------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import quality as Q
 from tillstar.operators.star import build_star
+from tillstar.operators.views import star_view
 from tillstar.plans import reports as R
 from tillstar.plans.build import sales_rows
 from tillstar.plans.sql_text import (
@@ -103,7 +104,7 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_pos(spark, folder)
     star = build_star(sales_rows(spark, folder))
     fact = star.fact
-    by_store = R.sales_by_store_groups(star)
+    by_store = R.store_groups(star_view(star))
     product_report = R.sales_by_product_line(star)
     checks = [
         Q.check_row("fact_rows_equal_input_lines",

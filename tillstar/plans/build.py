@@ -15,6 +15,7 @@ from tillstar.operators.star import (
     product_dimension,
     store_dimension,
 )
+from tillstar.operators.views import sales_view
 from tillstar.plans.sql_text import CLEAN_SQL, STAR_SQL_PREFIX
 from tillstar.sources.extracts import read_pos
 
@@ -28,6 +29,11 @@ def sales_star(spark: SparkSession, folder: str, with_sales_id: bool = False) ->
     return build_star(sales_rows(spark, folder), with_sales_id=with_sales_id)
 
 
+def raw_sales_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The till export as the sales view reports aggregate (one pass, no keys)."""
+    return sales_view(sales_rows(spark, folder))
+
+
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every till line as a typed sales row; nothing dropped or merged."""
     return clean_ops.clean_transactions(read_pos(spark, folder))

@@ -67,12 +67,27 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread an under-split input over the cluster's parallelism.
+
+    Parsing raw text is CPU-heavy; an export landed as a few large row groups
+    would otherwise be parsed by a few tasks. Rows are placed by their line
+    position, which is deterministic on retry and keeps no key hot (only exact
+    copies share a position). Input that already has enough splits is left
+    alone, so large inputs pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, "source_file", "source_line")
+    return df
+
+
 def read_pos(spark: SparkSession, folder: str) -> DataFrame:
-    return read_extract(spark, folder, "pos_transactions")
+    return spread(read_extract(spark, folder, "pos_transactions"))
 
 
 def read_franchise(spark: SparkSession, folder: str) -> DataFrame:
-    return read_extract(spark, folder, "franchise_sales_extract")
+    return spread(read_extract(spark, folder, "franchise_sales_extract"))
 
 
 def read_branch_summaries(spark: SparkSession, folder: str) -> DataFrame:
