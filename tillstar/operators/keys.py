@@ -41,16 +41,43 @@ def first_seen_keys(df: DataFrame, group: list[str], position: list[str],
     return first.select(F.row_number().over(w).cast("bigint").alias(key), *group)
 
 
+# Range partitions used for prefix sums over count tables.
+PREFIX_PARTITIONS = 64
+
+
+def prefix_offsets(counts: DataFrame, order: list[Column], size: str, out: str,
+                   partitions: int = PREFIX_PARTITIONS) -> DataFrame:
+    """Add ``out`` = the sum of ``size`` over all rows before this one in ``order``.
+
+    A two-level prefix sum: rows are range-partitioned by ``order``, each range
+    gets the total of the ranges before it from a table with one row per range,
+    and the running sum inside a range is a window partitioned by range. No
+    step gathers the whole table into one task.
+    """
+    ranged = counts.repartitionByRange(partitions, *order).withColumn(
+        "_range", F.spark_partition_id())
+    totals = ranged.groupBy("_range").agg(F.sum(size).alias("_range_rows"))
+    before_range = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select("_range", F.coalesce(F.sum("_range_rows").over(before_range),
+                                               F.lit(0)).alias("_base"))
+    before = Window.partitionBy("_range").orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(size).over(before), F.lit(0)))
+    return (local.join(bases, "_range")
+            .withColumn(out, F.col("_base") + F.col("_local"))
+            .drop("_range", "_base", "_local", size))
+
+
 def sequence_ids(df: DataFrame, order: list[str], key: str,
                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``key`` = 1..n following ``order``; the last order column is integral.
 
     Rows are cut into buckets of the leading order columns plus a block of the
     last one, and numbered inside their bucket by a window partitioned on the
-    bucket, so no task sees more than one block of rows. A small table of
-    per-bucket counts gives each bucket its offset through a running sum; it
-    is joined on the same bucket columns, so the rows are shuffled once for
-    both the window and the join. NULLs in order columns sort first. Rows
+    bucket, so no task sees more than one block of rows. The table of
+    per-bucket counts gives each bucket its offset through a distributed
+    prefix sum; it is joined on the same bucket columns, so the rows are
+    shuffled once for both the window and the join. NULLs in order columns sort first. Rows
     equal in every order column take consecutive numbers in an unspecified
     order.
     """
@@ -71,9 +98,7 @@ def sequence_ids(df: DataFrame, order: list[str], key: str,
     for i in range(len(lead)):
         sort_keys += [F.col(f"_n{i}").desc(), F.col(f"_v{i}").asc()]
     sort_keys.append(F.col("_block").asc())
-    before = Window.orderBy(*sort_keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*bucket_cols,
-                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    offsets = prefix_offsets(counts, sort_keys, "_rows", "_offset")
     inner = Window.partitionBy(*bucket_cols).orderBy(F.col(last).asc_nulls_first())
     numbered = blocked.withColumn("_rank", F.row_number().over(inner))
     joined = numbered.join(offsets, bucket_cols, "inner")

@@ -556,3 +556,37 @@ TOP_STORES_BY_REVENUE_SQL = ("SELECT CAST(row_number() OVER (ORDER BY total_reve
 
 TOP_PRODUCT_STORES_PER_CITY_SQL = ("SELECT city, city_rank, product_line, branch, total_revenue FROM ("
                                    + R.PRODUCT_PERFORMANCE_BY_CITY_SQL + ") WHERE city_rank <= 3")
+
+
+def price_drift(sales: DataFrame) -> DataFrame:
+    """Monthly mean price, cost and margin per product line (half-even rounding).
+
+    Set beside the product dimension's all-time means, it shows how much
+    drift those means hide.
+    """
+    from tillstar.functions.money import round_half_even
+    g = (sales.where(F.col("product_line").isNotNull() & F.col("date").isNotNull())
+         .groupBy("product_line", month_start(F.col("date")).alias("month"))
+         .agg(_count().alias("transaction_count"),
+              *[exact_mean(F.col(c)).alias(f"_{c}")
+                for c in ("unit_price", "cogs", "gross_margin_percentage")]))
+    return g.select("product_line", "month", "transaction_count",
+                    *[round_half_even(F.col(f"_{c}")).alias(c)
+                      for c in ("unit_price", "cogs", "gross_margin_percentage")])
+
+
+def product_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean unit price, cost and margin per product line."""
+    return price_drift(sales_rows(spark, folder))
+
+
+def _drift_sql() -> str:
+    from tillstar.plans.sql_text import CLEAN_SQL, half_even
+    cols = ", ".join(f"{half_even(units(c), f'count({c})')} AS {c}"
+                     for c in ("unit_price", "cogs", "gross_margin_percentage"))
+    return (f"WITH clean AS ({CLEAN_SQL}) SELECT product_line, "
+            f"CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS transaction_count, "
+            f"{cols} FROM clean WHERE product_line IS NOT NULL AND date IS NOT NULL GROUP BY ALL")
+
+
+PRODUCT_PRICE_DRIFT_SQL = _drift_sql()
