@@ -108,8 +108,12 @@ def best_weekday() -> Column:
 
 
 def latest_date(fact: DataFrame) -> Column:
-    """The latest sale date of the whole fact, as a scalar subquery."""
-    return fact.agg(F.max("date")).scalar()
+    """The latest sale date of the whole fact, as a literal.
+
+    One small aggregation (a single column, combined map-side) is run when the
+    report is defined; only one date reaches the driver.
+    """
+    return F.lit(fact.agg(F.max("date")).first()[0]).cast("date")
 
 
 def rounded(c: Column) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,12 +136,47 @@ class Star:
     fact: DataFrame
 
 
+def dimension_groups(sales: DataFrame, order: list[str] = INPUT_ORDER) -> DataFrame:
+    """Product-line sums and store first positions from one pass over ``sales``.
+
+    Grouping sets aggregate both groupings in the same scan; the result has one
+    row per product line and one per store, tagged by ``_gid``.
+    """
+    aggs = [F.min(F.struct(*[F.col(c) for c in order])).alias("_first")]
+    for c in ("unit_price", "cogs", "gross_margin_percentage"):
+        m = F.col(c).cast("decimal(18,4)")
+        aggs += [F.sum(m).alias(f"_{c}_sum"), F.count(m).alias(f"_{c}_n")]
+    return (sales.groupingSets([["product_line"], ["branch", "city"]],
+                               "product_line", "branch", "city")
+            .agg(*aggs, F.grouping_id().alias("_gid")))
+
+
+# grouping_id of each grouping set over (product_line, branch, city).
+_PRODUCT_SET = 3
+_STORE_SET = 4
+
+
 def build_dimensions(sales: DataFrame, order: list[str] = INPUT_ORDER
                      ) -> tuple[DataFrame, DataFrame]:
-    """Both dimensions, materialized and size-checked for broadcasting."""
-    dim_product = checked_broadcast(materialize(product_dimension(sales)))
-    dim_store = checked_broadcast(materialize(store_dimension(sales, order)))
-    return dim_product, dim_store
+    """Both dimensions, materialized and size-checked for broadcasting.
+
+    The raw rows are read once for both; each dimension is then keyed from
+    the small grouped table.
+    """
+    groups = materialize(dimension_groups(sales, order))
+    lines = groups.where((F.col("_gid") == _PRODUCT_SET) & F.col("product_line").isNotNull())
+    means = lines.select("product_line", *[
+        round_half_even(F.try_divide(F.col(f"_{c}_sum"), F.col(f"_{c}_n"))).alias(c)
+        for c in ("unit_price", "cogs", "gross_margin_percentage")])
+    dim_product = sorted_keys(means, ["product_line"], "product_id").select(
+        *DIM_PRODUCT_SCHEMA.fieldNames())
+    stores = groups.where(F.col("_gid") == _STORE_SET)
+    w = Window.orderBy(F.col("_first").asc_nulls_first(), F.col("branch").asc_nulls_first(),
+                       F.col("city").asc_nulls_first())
+    dim_store = stores.select(F.row_number().over(w).cast("bigint").alias("store_id"),
+                              "branch", "city")
+    return (checked_broadcast(materialize(dim_product)),
+            checked_broadcast(materialize(dim_store)))
 
 
 def build_star(sales: DataFrame, with_sales_id: bool = True,

@@ -29,8 +29,12 @@ def _count():
 # Per-city totals -----------------------------------------------------------
 
 def city_summary(view: DataFrame) -> DataFrame:
-    d = M.daily(view.withColumnRenamed("city", "_city"), ["_city"])
-    g = d.groupBy("_city").agg(
+    """Per-city totals. Stores and days both come from one set of per
+    (city, branch, date) partials, so the view is read once."""
+    per_store_day = M.daily(view, ["city", "branch"])
+    sums = [F.sum(c).alias(c) for c in ("n", "rev", "rev_n", "rating_sum", "rating_n")]
+    per_city_day = per_store_day.groupBy("city", "date").agg(*sums)
+    g = per_city_day.groupBy("city").agg(
         M.transaction_count().alias("transaction_count"),
         M.revenue().alias("_rev"),
         M.mean_ticket().alias("_avg"),
@@ -38,11 +42,11 @@ def city_summary(view: DataFrame) -> DataFrame:
         F.min("date").alias("first_sale_date"),
         F.max("date").alias("last_sale_date"),
         M.active_days().alias("active_days"))
-    stores = (view.groupBy(F.col("city").alias("_city"), "branch").agg(F.count(F.lit(1)))
-              .groupBy("_city").agg(_count().alias("store_count")))
-    j = g.join(stores, "_city")
+    stores = (per_store_day.groupBy("city", "branch").agg(F.count(F.lit(1)))
+              .groupBy("city").agg(_count().alias("store_count")))
+    j = g.join(stores, "city")
     return j.select(
-        F.col("_city").alias("city"), "store_count", "transaction_count",
+        "city", "store_count", "transaction_count",
         M.rounded(F.col("_rev")).alias("total_revenue"),
         M.rounded(F.col("_avg")).alias("avg_transaction_value"),
         M.rounded(F.col("_rating")).alias("avg_rating"),
