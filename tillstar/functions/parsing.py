@@ -56,6 +56,9 @@ def parse_time(text: Column) -> Column:
 
 def combine_datetime(date: Column, time: Column) -> Column:
     """Zone-less timestamp of a date and an ``HH:mm:ss`` time; NULL if either is."""
-    # Both parts are already validated, so the zone-less parse cannot fail.
-    return F.to_timestamp_ntz(F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit(" "), time),
-                              F.lit("yyyy-MM-dd HH:mm:ss"))
+    # Both parts are already validated, so the constructor cannot fail.
+    return F.make_timestamp_ntz(
+        F.year(date), F.month(date), F.dayofmonth(date),
+        F.substring(time, 1, 2).cast("int"),
+        F.substring(time, 4, 2).cast("int"),
+        F.substring(time, 7, 2).cast("int"))

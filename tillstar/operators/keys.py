@@ -41,12 +41,8 @@ def first_seen_keys(df: DataFrame, group: list[str], position: list[str],
     return first.select(F.row_number().over(w).cast("bigint").alias(key), *group)
 
 
-# Range partitions used for prefix sums over count tables.
-PREFIX_PARTITIONS = 64
-
-
 def prefix_offsets(counts: DataFrame, order: list[Column], size: str, out: str,
-                   partitions: int = PREFIX_PARTITIONS) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """Add ``out`` = the sum of ``size`` over all rows before this one in ``order``.
 
     A two-level prefix sum: rows are range-partitioned by ``order``, each range
@@ -54,7 +50,11 @@ def prefix_offsets(counts: DataFrame, order: list[Column], size: str, out: str,
     and the running sum inside a range is a window partitioned by range. No
     step gathers the whole table into one task.
     """
-    ranged = counts.repartitionByRange(partitions, *order).withColumn(
+    # Without an explicit count, ranges follow the session's shuffle partitions
+    # and adaptive execution may merge neighbouring ones; merged ranges stay in
+    # key order, so partition ids still order the ranges.
+    ranged = (counts.repartitionByRange(partitions, *order) if partitions
+              else counts.repartitionByRange(*order)).withColumn(
         "_range", F.spark_partition_id())
     totals = ranged.groupBy("_range").agg(F.sum(size).alias("_range_rows"))
     before_range = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
