@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import hour_of, in_hours, is_weekend, month_start, weekday_of
-from tillstar.functions.money import as_double, exact_mean, exact_sum, money, round_half_up
+from tillstar.functions.money import as_double, exact_mean, exact_sum, money
 from tillstar.operators import measures as M
 from tillstar.operators.views import known_products
 from tillstar.plans import reports as R

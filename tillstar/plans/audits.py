@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators import quality as Q
+from tillstar.operators.clean import parse_sales
 from tillstar.operators.star import build_star
 from tillstar.operators.views import star_view
 from tillstar.plans import reports as R
@@ -19,16 +20,16 @@ from tillstar.plans.build import sales_rows
 from tillstar.plans.sql_text import (
     CLEAN_SQL,
     STAR_SQL_PREFIX,
-    _date,
-    _dec,
-    _qty,
-    _time,
-    _tok,
+    date_sql,
+    decimal_sql,
+    quantity_sql,
+    time_sql,
+    token_null_sql,
     parsed_sales_sql,
-    units,
 )
 from tillstar.session import new_run_dir
-from tillstar.sources.extracts import RAW_SCHEMAS, read_extract, read_franchise, read_pos
+from tillstar.sources import warehouse as W
+from tillstar.sources.extracts import read_extract, read_franchise, read_pos
 
 EXTRACTS = ["pos_transactions", "franchise_sales_extract", "branch_summaries",
             "store_line_counts"]
@@ -41,13 +42,19 @@ def quarantine_unparseable(raw: DataFrame, side_table: str) -> DataFrame:
     return raw.sparkSession.read.parquet(side_table)
 
 
-def unparseable_value_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw till values that are present but do not parse, written to a side table.
+def load_with_quarantine(raw: DataFrame, root: str) -> DataFrame:
+    """Load the warehouse from ``raw`` and write its unparseable values beside it.
 
-    The load itself keeps these lines with NULL in the field.
+    The fact keeps every line, with NULL where a value did not parse; the side
+    table ``unparseable_values`` lists those values as they arrived.
     """
-    side = new_run_dir(spark, "quarantine") + "/unparseable_values"
-    return quarantine_unparseable(read_pos(spark, folder), side)
+    W.load_warehouse(build_star(parse_sales(raw)), f"{root}/warehouse")
+    return quarantine_unparseable(raw, f"{root}/unparseable_values")
+
+
+def unparseable_value_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the till export and quarantine its present-but-unparseable values."""
+    return load_with_quarantine(read_pos(spark, folder), new_run_dir(spark, "quarantine"))
 
 
 def duplicate_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,11 +135,11 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) --------------------------------------------------
 
-_FIELDS = {"date": _date, "time": _time, "quantity": _qty, "total": _dec, "rating": _dec}
+_FIELDS = {"date": date_sql, "time": time_sql, "quantity": quantity_sql, "total": decimal_sql, "rating": decimal_sql}
 
 UNPARSEABLE_VALUE_QUARANTINE_SQL = " UNION ".join(
     f"SELECT DISTINCT source_file, source_line, '{f}' AS field, {f} AS raw_value "
-    f"FROM pos_transactions WHERE {_tok(f)} IS NOT NULL AND {p(f)} IS NULL"
+    f"FROM pos_transactions WHERE {token_null_sql(f)} IS NOT NULL AND {p(f)} IS NULL"
     for f, p in _FIELDS.items())
 
 
@@ -164,10 +171,10 @@ FROM d GROUP BY landing_date"""
 
 TEXT_KEY_VARIANTS_SQL = f"""
 WITH v AS (
-  SELECT 'product_line' AS field, {_tok('product_line')} AS raw_value FROM pos_transactions
-  UNION ALL SELECT 'city', {_tok('city')} FROM pos_transactions
-  UNION ALL SELECT 'product_line', {_tok('product_line')} FROM franchise_sales_extract
-  UNION ALL SELECT 'city', {_tok('city')} FROM franchise_sales_extract),
+  SELECT 'product_line' AS field, {token_null_sql('product_line')} AS raw_value FROM pos_transactions
+  UNION ALL SELECT 'city', {token_null_sql('city')} FROM pos_transactions
+  UNION ALL SELECT 'product_line', {token_null_sql('product_line')} FROM franchise_sales_extract
+  UNION ALL SELECT 'city', {token_null_sql('city')} FROM franchise_sales_extract),
 c AS (SELECT field, raw_value, lower(regexp_replace(raw_value, '^\\s+|\\s+$', '', 'g')) AS canonical,
         count(*) AS line_count FROM v WHERE raw_value IS NOT NULL GROUP BY field, raw_value)
 SELECT field, raw_value, canonical, line_count FROM c

@@ -10,32 +10,32 @@ from tillstar.functions.parsing import MISSING_TOKENS
 _TOKENS = ", ".join("''" if t == "" else f"'{t}'" for t in MISSING_TOKENS)
 
 
-def _tok(c: str) -> str:
+def token_null_sql(c: str) -> str:
     return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END"
 
 
-def _dec(c: str) -> str:
-    v = _tok(c)
+def decimal_sql(c: str) -> str:
+    v = token_null_sql(c)
     return (f"CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
             f"THEN CAST({v} AS DOUBLE) END")
 
 
-def _qty(c: str) -> str:
-    v = _tok(c)
+def quantity_sql(c: str) -> str:
+    v = token_null_sql(c)
     return (f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+(\\.0+)?') "
             f"THEN CAST(regexp_extract({v}, '^[+-]?[0-9]+') AS BIGINT) END")
 
 
-def _date(c: str) -> str:
-    v = _tok(c)
+def date_sql(c: str) -> str:
+    v = token_null_sql(c)
     return (f"COALESCE(CASE WHEN regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
             f"THEN CAST(try_strptime({v}, '%m/%d/%Y') AS DATE) END, "
             f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN CAST(try_strptime({v}, '%Y-%m-%d') AS DATE) END)")
 
 
-def _time(c: str) -> str:
-    v = _tok(c)
+def time_sql(c: str) -> str:
+    v = token_null_sql(c)
     pat = "'^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$'"
     h = f"CAST(regexp_extract({v}, {pat}, 1) AS INT)"
     m = f"CAST(regexp_extract({v}, {pat}, 2) AS INT)"
@@ -49,23 +49,23 @@ def parsed_sales_sql(table: str, has: set[str] | None = None, extra: str = "") -
     def col(c, f):
         return f(c) if has is None or c in has else "NULL"
     cols = [
-        f"{col('invoice_id', _tok)} AS invoice_id",
-        f"{col('branch', _tok)} AS branch",
-        f"{col('city', _tok)} AS city",
-        f"{col('customer_type', _tok)} AS customer_type",
-        f"{col('gender', _tok)} AS gender",
-        f"{col('product_line', _tok)} AS product_line",
-        f"{col('unit_price', _dec)} AS unit_price",
-        f"{col('quantity', _qty)} AS quantity",
-        f"{col('tax_5', _dec)} AS tax_5",
-        f"{col('total', _dec)} AS total",
-        f"{col('date', _date)} AS date",
-        f"{col('time', _time)} AS time",
-        f"{col('payment', _tok)} AS payment",
-        f"{col('cogs', _dec)} AS cogs",
-        f"{col('gross_margin_percentage', _dec)} AS gross_margin_percentage",
-        f"{col('gross_income', _dec)} AS gross_income",
-        f"{col('rating', _dec)} AS rating",
+        f"{col('invoice_id', token_null_sql)} AS invoice_id",
+        f"{col('branch', token_null_sql)} AS branch",
+        f"{col('city', token_null_sql)} AS city",
+        f"{col('customer_type', token_null_sql)} AS customer_type",
+        f"{col('gender', token_null_sql)} AS gender",
+        f"{col('product_line', token_null_sql)} AS product_line",
+        f"{col('unit_price', decimal_sql)} AS unit_price",
+        f"{col('quantity', quantity_sql)} AS quantity",
+        f"{col('tax_5', decimal_sql)} AS tax_5",
+        f"{col('total', decimal_sql)} AS total",
+        f"{col('date', date_sql)} AS date",
+        f"{col('time', time_sql)} AS time",
+        f"{col('payment', token_null_sql)} AS payment",
+        f"{col('cogs', decimal_sql)} AS cogs",
+        f"{col('gross_margin_percentage', decimal_sql)} AS gross_margin_percentage",
+        f"{col('gross_income', decimal_sql)} AS gross_income",
+        f"{col('rating', decimal_sql)} AS rating",
     ]
     return (f"SELECT {', '.join(cols)}, source_file, source_line{extra} FROM {table}")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import money, round_half_up
 from tillstar.operators import expand as X
-from tillstar.plans.sql_text import _dec, _tok
+from tillstar.plans.sql_text import decimal_sql
 from tillstar.sources.extracts import read_branch_summaries, read_store_line_counts
 
 
@@ -102,7 +102,7 @@ def summary_expected_revenue_by_store(spark: SparkSession, folder: str) -> DataF
 
 def _n(table):
     return (f"SELECT product_line, city, branch, "
-            f"greatest(CAST(trunc({_dec('total_transactions')}) AS BIGINT), 0) AS n "
+            f"greatest(CAST(trunc({decimal_sql('total_transactions')}) AS BIGINT), 0) AS n "
             f"FROM {table}")
 
 
@@ -116,15 +116,15 @@ SELECT product_line, city, branch, seq,
 FROM ({SUMMARY_EXPAND_COUNTS_SQL})"""
 
 SUMMARY_DEFAULT_TIMESTAMPS_SQL = f"""
-SELECT product_line, city, branch, {_dec('total_transactions')} AS total_transactions,
-  {_dec('avg_transaction_value')} AS avg_transaction_value,
-  {_dec('avg_customer_rating')} AS avg_customer_rating,
+SELECT product_line, city, branch, {decimal_sql('total_transactions')} AS total_transactions,
+  {decimal_sql('avg_transaction_value')} AS avg_transaction_value,
+  {decimal_sql('avg_customer_rating')} AS avg_customer_rating,
   DATE '2024-01-15' AS date, '12:00:00' AS time, TIMESTAMP '2024-01-15 12:00:00' AS datetime
 FROM branch_summaries"""
 
 
 def _anomalies(table):
-    v = _dec("total_transactions")
+    v = decimal_sql("total_transactions")
     return (f"SELECT '{table}' AS table_name, product_line, city, branch, "
             f"total_transactions AS raw_count, CASE WHEN {v} IS NULL THEN 'not_numeric' "
             f"WHEN {v} <= 0 THEN 'non_positive' "
@@ -142,8 +142,8 @@ FROM ({_n('branch_summaries')}) GROUP BY ALL HAVING sum(n) > 0"""
 
 SUMMARY_EXPECTED_REVENUE_BY_STORE_SQL = f"""
 WITH l AS (SELECT city, branch, product_line,
-    greatest(CAST(trunc({_dec('total_transactions')}) AS BIGINT), 0) AS n,
-    CAST({_dec('avg_transaction_value')} AS DECIMAL(18,4)) AS v FROM branch_summaries)
+    greatest(CAST(trunc({decimal_sql('total_transactions')}) AS BIGINT), 0) AS n,
+    CAST({decimal_sql('avg_transaction_value')} AS DECIMAL(18,4)) AS v FROM branch_summaries)
 SELECT city, branch, CAST(sum(n) AS BIGINT) AS transactions,
   CAST(round(sum(n * v) FILTER (WHERE v IS NOT NULL), 2) AS DOUBLE) AS expected_revenue,
   count(*) FILTER (WHERE v IS NULL) AS lines_without_value,
