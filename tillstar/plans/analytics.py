@@ -403,7 +403,7 @@ def low_support_product_stores(spark: SparkSession, folder: str, min_count: int
     return low_support_groups(raw_sales_view(spark, folder), min_count)
 
 
-# Reference SQL (DuckDB) --------------------------------------------------
+# Check SQL (DuckDB) --------------------------------------------------
 
 _E = STAR_SQL_PREFIX + """, e AS (
   SELECT f.*, s.city, s.branch, p.product_line FROM fact f

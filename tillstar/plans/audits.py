@@ -133,7 +133,7 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
-# Reference SQL (DuckDB) --------------------------------------------------
+# Check SQL (DuckDB) --------------------------------------------------
 
 _FIELDS = {"date": date_sql, "time": time_sql, "quantity": quantity_sql, "total": decimal_sql, "rating": decimal_sql}
 

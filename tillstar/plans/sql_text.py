@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the typed sales rows and the star schema.
+"""Check SQL (DuckDB dialect) for the typed sales rows and the star schema.
 
 These texts restate, independently of the DataFrame code, what the parsed
 rows, the keys and the fact are; tests run them over the same tables,

@@ -98,7 +98,7 @@ def summary_expected_revenue_by_store(spark: SparkSession, folder: str) -> DataF
     return expected_revenue(read_branch_summaries(spark, folder))
 
 
-# Reference SQL (DuckDB) --------------------------------------------------
+# Check SQL (DuckDB) --------------------------------------------------
 
 def _n(table):
     return (f"SELECT product_line, city, branch, "
