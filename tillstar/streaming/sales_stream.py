@@ -91,12 +91,27 @@ def changelog_writer(out_dir: str):
 
 
 def start_totals(totals: DataFrame, out_dir: str, checkpoint_dir: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Run a stateful aggregation, writing changed keys per micro-batch."""
+                 available_now: bool = True, state_partitions: int | None = None
+                 ) -> StreamingQuery:
+    """Run a stateful aggregation, writing changed keys per micro-batch.
+
+    ``state_partitions`` sets how many partitions hold the aggregation state
+    when the query first starts (the checkpoint keeps that number across
+    restarts); by default the session's shuffle partitions are used. Size it
+    to the state (stores, or stores x days), not to the input.
+    """
+    spark = totals.sparkSession
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(changelog_writer(out_dir)))
-    return _trigger(writer, available_now).start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def latest_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
