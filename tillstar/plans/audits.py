@@ -21,6 +21,7 @@ from tillstar.plans.sql_text import (
     CLEAN_SQL,
     STAR_SQL_PREFIX,
     date_sql,
+    half_up,
     decimal_sql,
     quantity_sql,
     time_sql,
@@ -223,3 +224,48 @@ UNION ALL SELECT 'fact_sales', 'foreign_key_product',
   count(*) FILTER (WHERE product_id NOT IN (SELECT product_id FROM dim_product)) FROM fact
 UNION ALL SELECT 'fact_sales', 'foreign_key_store',
   count(*) FILTER (WHERE store_id IS NULL OR store_id NOT IN (SELECT store_id FROM dim_store)) FROM fact"""
+
+
+def late_revenue_share(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per store: revenue of dated lines that landed more than ``late_after_days``
+    after the sale, and its share of the store's dated revenue.
+
+    Late revenue is what a report run on the landing day would have missed;
+    a high share argues for a lateness allowance before closing a day.
+    """
+    from tillstar.functions.money import money, round_half_up
+    dated = sales.where(F.col("date").isNotNull())
+    lag = F.datediff(Q.utc_date(F.col("landed_at")), F.col("date"))
+    total = F.coalesce(money(F.col("total")), F.lit(0).cast("decimal(18,4)"))
+    late = lag > late_after_days
+    g = dated.groupBy("city", "branch").agg(
+        F.count(F.lit(1)).cast("bigint").alias("dated_lines"),
+        F.count(F.when(late, F.lit(1))).cast("bigint").alias("late_lines"),
+        F.sum(total).alias("_rev"),
+        F.sum(F.when(late, total).otherwise(F.lit(0).cast("decimal(18,4)"))).alias("_late"))
+    return g.select(
+        "city", "branch", "dated_lines", "late_lines",
+        round_half_up(F.col("_rev")).alias("dated_revenue"),
+        round_half_up(F.col("_late")).alias("late_revenue"),
+        F.try_divide(F.col("_late"), F.nullif(F.col("_rev"), F.lit(0))).cast("double")
+        .alias("late_share"))
+
+
+def late_revenue_share_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each store's dated revenue that landed more than 7 days late."""
+    return late_revenue_share(sales_rows(spark, folder))
+
+
+LATE_REVENUE_SHARE_BY_STORE_SQL = f"""
+WITH c AS ({parsed_sales_sql('pos_transactions', extra=', landed_at')}),
+d AS (SELECT city, branch, CAST(COALESCE(total, 0) AS DECIMAL(18,4)) AS t,
+        CAST(timezone('UTC', landed_at) AS DATE) - date > 7 AS late
+      FROM c WHERE date IS NOT NULL),
+g AS (SELECT city, branch, count(*) AS dated_lines, count(*) FILTER (WHERE late) AS late_lines,
+        CAST(sum(t) * 10000 AS HUGEINT) AS rev,
+        CAST(COALESCE(sum(t) FILTER (WHERE late), 0) * 10000 AS HUGEINT) AS lrev
+      FROM d GROUP BY city, branch)
+SELECT city, branch, dated_lines, late_lines, {half_up('rev')} AS dated_revenue,
+  {half_up('lrev')} AS late_revenue,
+  CAST(CAST(lrev AS DECIMAL(38,4)) / NULLIF(CAST(rev AS DECIMAL(38,4)), 0) AS DOUBLE) AS late_share
+FROM g"""

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,8 +113,17 @@ class IncrementalWarehouse:
             return
         day_col = landing_day(F.col("source_file"), F.col("landed_at"))
         dated = sales.withColumn("landing_date", day_col)
+        # The increment's lines (one landing day or a few) are read by several
+        # steps below; keep them for the duration of the increment.
         batch = (dated.where(F.col("landing_date").isin(new_days))
-                 .withColumn("landing_batch", F.lit(new_days[0])))
+                 .withColumn("landing_batch", F.lit(new_days[0]))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            self._load_increment(dated, batch, rows, done, new_days)
+        finally:
+            batch.unpersist()
+
+    def _load_increment(self, dated, batch, rows, done, new_days) -> None:
         last_day = new_days[-1]
         prev = rows[-1] if rows else None
 
