@@ -80,3 +80,23 @@ def test_lateness_limit_records_dropped_lines(spark):
     assert got[("B", dt.date(2024, 3, 31))] == (1, 10.0, 1)
     assert got[("B", dt.date(2024, 4, 12))] == (0, 0.0, 1)
     assert got[("C", dt.date(2024, 3, 31))] == (1, 0.0, 0)
+
+
+def test_compacted_changelog_reads_the_same(spark):
+    base = tempfile.mkdtemp(prefix="tillstar-stream-")
+    src = f"{base}/src"
+    _land(spark, src, DAYS[:2])
+    q = S.start_totals(S.store_totals(S.landed_sales(spark, src, 1)), f"{base}/o", f"{base}/c")
+    q.awaitTermination()
+    upto = S.compact_totals(spark, f"{base}/o", ["city", "branch"])
+    assert upto is not None
+    _land(spark, f"{src}/later", DAYS[2:])
+    S.start_totals(S.store_totals(S.landed_sales(spark, src, 1)), f"{base}/o", f"{base}/c") \
+        .awaitTermination()
+    got = sorted(tuple(r) for r in S.latest_totals(spark, f"{base}/o", ["city", "branch"])
+                 .collect())
+    assert got == [("Northport", "B", 6, 28.25), ("Northport", "C", 1, 0.0)]
+    assert S.compact_totals(spark, f"{base}/o", ["city", "branch"]) > upto
+    again = sorted(tuple(r) for r in S.latest_totals(spark, f"{base}/o", ["city", "branch"])
+                   .collect())
+    assert again == got

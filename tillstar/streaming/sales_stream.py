@@ -114,17 +114,54 @@ def start_totals(totals: DataFrame, out_dir: str, checkpoint_dir: str,
         spark.conf.set(key, previous)
 
 
-def latest_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest emitted row of every key, with revenue rounded half up."""
-    log = spark.read.parquet(out_dir)
+SNAPSHOT_DIR = "_snapshot"
+
+
+def _newest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """Newest row per key with its batch id, from the latest snapshot and the
+    batches written after it."""
+    base = out_dir.rstrip("/")
+    log = spark.read.parquet(base)
+    try:
+        snaps = spark.read.parquet(f"{base}/{SNAPSHOT_DIR}")
+        upto = snaps.agg(F.max("upto")).first()[0]
+    except Exception:
+        snaps, upto = None, None
+    if upto is not None:
+        log = log.where(F.col("batch_id") > upto).unionByName(
+            snaps.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id"))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+        F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("v"))
+    return newest.select(*keys, *[F.col("v")[c].alias(c) for c in values + ["batch_id"]])
+
+
+def compact_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> int | None:
+    """Fold the changelog into a snapshot of the newest row per key.
+
+    The snapshot is written under ``_snapshot/upto=<batch id>`` (a folder that
+    readers of the changelog skip); later reads start from the newest
+    snapshot and only read batches written after it. Returns the batch id the
+    snapshot covers, or None when there is nothing to fold.
+    """
+    newest = _newest(spark, out_dir, keys)
+    upto = newest.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    (newest.where(F.col("batch_id") <= upto).drop("batch_id")
+     .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{SNAPSHOT_DIR}/upto={upto}"))
+    return upto
+
+
+def latest_totals(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The newest emitted row of every key, with revenue rounded half up."""
+    newest = _newest(spark, out_dir, keys).drop("batch_id")
     cols = []
-    for c in values:
-        v = F.col("v")[c]
+    for c in newest.columns:
+        if c in keys:
+            continue
         if c == "revenue":
-            cols.append(round_half_up(v).alias("total_revenue"))
+            cols.append(round_half_up(F.col(c)).alias("total_revenue"))
         else:
-            cols.append(v.alias(c))
+            cols.append(F.col(c))
     return newest.select(*keys, *cols)
