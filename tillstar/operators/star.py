@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.functions.money import exact_mean, round_half_even
-from tillstar.operators.keys import first_seen_keys, sequence_ids, sorted_keys
+from tillstar.functions.money import round_half_even
+from tillstar.operators.keys import sequence_ids, sorted_keys
 from tillstar.session import ensure_checkpoint_dir
 
 # Largest dimension, in rows, that is broadcast to every task.
@@ -65,17 +65,12 @@ FACT_NUMBER_FILL = ["quantity", "tax_5", "total", "gross_income", "rating"]
 
 def product_dimension(sales: DataFrame) -> DataFrame:
     """Product dimension over typed sales rows (repeats included)."""
-    means = (sales.where(F.col("product_line").isNotNull())
-             .groupBy("product_line")
-             .agg(*[round_half_even(exact_mean(F.col(c))).alias(c)
-                    for c in ("unit_price", "cogs", "gross_margin_percentage")]))
-    return sorted_keys(means, ["product_line"], "product_id").select(
-        *DIM_PRODUCT_SCHEMA.fieldNames())
+    return product_keys(dimension_groups(sales))
 
 
 def store_dimension(sales: DataFrame, order: list[str] = INPUT_ORDER) -> DataFrame:
     """Store dimension keyed by each (branch, city)'s first input position."""
-    return first_seen_keys(sales, ["branch", "city"], order, "store_id")
+    return store_keys(dimension_groups(sales, order))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -156,27 +151,40 @@ _PRODUCT_SET = 3
 _STORE_SET = 4
 
 
-def build_dimensions(sales: DataFrame, order: list[str] = INPUT_ORDER
-                     ) -> tuple[DataFrame, DataFrame]:
-    """Both dimensions, materialized and size-checked for broadcasting.
-
-    The raw rows are read once for both; each dimension is then keyed from
-    the small grouped table.
-    """
-    groups = materialize(dimension_groups(sales, order))
+def product_keys(groups: DataFrame) -> DataFrame:
+    """``dim_product`` from the grouped table: exact means, half-even, sorted keys."""
     lines = groups.where((F.col("_gid") == _PRODUCT_SET) & F.col("product_line").isNotNull())
+    return products_from_sums(lines)
+
+
+def products_from_sums(lines: DataFrame) -> DataFrame:
+    """``dim_product`` from per-line exact sums and counts (``_<measure>_sum``/``_n``)."""
     means = lines.select("product_line", *[
         round_half_even(F.try_divide(F.col(f"_{c}_sum"), F.col(f"_{c}_n"))).alias(c)
         for c in ("unit_price", "cogs", "gross_margin_percentage")])
-    dim_product = sorted_keys(means, ["product_line"], "product_id").select(
+    return sorted_keys(means, ["product_line"], "product_id").select(
         *DIM_PRODUCT_SCHEMA.fieldNames())
+
+
+def store_keys(groups: DataFrame) -> DataFrame:
+    """``dim_store`` from the grouped table, keyed by first input position."""
     stores = groups.where(F.col("_gid") == _STORE_SET)
     w = Window.orderBy(F.col("_first").asc_nulls_first(), F.col("branch").asc_nulls_first(),
                        F.col("city").asc_nulls_first())
-    dim_store = stores.select(F.row_number().over(w).cast("bigint").alias("store_id"),
-                              "branch", "city")
-    return (checked_broadcast(materialize(dim_product)),
-            checked_broadcast(materialize(dim_store)))
+    return stores.select(F.row_number().over(w).cast("bigint").alias("store_id"),
+                         "branch", "city")
+
+
+def build_dimensions(sales: DataFrame, order: list[str] = INPUT_ORDER
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Both dimensions, materialized and size-checked for broadcasting.
+
+    The raw rows are read once for both; each dimension is then keyed from
+    the small grouped table.
+    """
+    groups = materialize(dimension_groups(sales, order))
+    return (checked_broadcast(materialize(product_keys(groups))),
+            checked_broadcast(materialize(store_keys(groups))))
 
 
 def build_star(sales: DataFrame, with_sales_id: bool = True,

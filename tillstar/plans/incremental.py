@@ -26,17 +26,17 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import money, round_half_even
+from tillstar.functions.money import money
 from tillstar.operators.clean import parse_sales
-from tillstar.operators.keys import sequence_ids, sorted_keys
+from tillstar.operators.keys import sequence_ids
 from tillstar.operators.quality import utc_date
 from tillstar.operators.star import (
-    DIM_PRODUCT_SCHEMA,
     FACT_COLUMNS,
     INPUT_ORDER,
     Star,
     checked_broadcast,
     keyed_sales,
+    products_from_sums,
 )
 from tillstar.sources.extracts import read_pos
 
@@ -153,16 +153,12 @@ class IncrementalWarehouse:
     def _product_sums(self, sales: DataFrame) -> DataFrame:
         aggs = []
         for c in MEASURES:
-            aggs += [F.sum(money(F.col(c))).alias(f"{c}_sum"),
-                     F.count(F.col(c)).alias(f"{c}_n")]
+            aggs += [F.sum(money(F.col(c))).alias(f"_{c}_sum"),
+                     F.count(F.col(c)).alias(f"_{c}_n")]
         return sales.where(F.col("product_line").isNotNull()).groupBy("product_line").agg(*aggs)
 
     def _dim_product(self, totals: DataFrame) -> DataFrame:
-        means = totals.select("product_line", *[
-            round_half_even(F.try_divide(F.col(f"{c}_sum"), F.col(f"{c}_n"))).alias(c)
-            for c in MEASURES])
-        return sorted_keys(means, ["product_line"], "product_id").select(
-            *DIM_PRODUCT_SCHEMA.fieldNames())
+        return products_from_sums(totals)
 
     def _write_fact(self, rows: DataFrame, version: int) -> None:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
