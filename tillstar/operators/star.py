@@ -7,8 +7,10 @@
   keys (product 0 for a missing product line), zero-filled attributes and a
   dense ``sales_id`` in input order.
 
-Dimensions are materialized with ``checkpoint()`` and counted before they are
-joined, so a broadcast is only used when their size is known to be small.
+Both dimensions come from one grouping-sets aggregation over the sales rows
+(combined map-side, so skewed stores or lines cost nothing extra). They are
+materialized with ``checkpoint()`` and counted before they are joined, so a
+broadcast is only used when their size is known to be small.
 """
 
 from __future__ import annotations
