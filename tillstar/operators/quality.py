@@ -182,18 +182,24 @@ def _orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
 
 
 def constraint_violations(dim_product: DataFrame, dim_store: DataFrame,
-                          fact: DataFrame) -> DataFrame:
-    """NOT NULL, primary-key and foreign-key violations, one row per rule."""
-    rules = [
-        _rule("dim_product", "not_null", _any_null(dim_product)),
-        _rule("dim_product", "primary_key", _duplicate_keys(dim_product, "product_id")),
-        _rule("dim_store", "not_null", _any_null(dim_store)),
-        _rule("dim_store", "primary_key", _duplicate_keys(dim_store, "store_id")),
-        _rule("fact_sales", "primary_key", _duplicate_keys(fact, "sales_id")),
-        _rule("fact_sales", "foreign_key_product", _orphans(fact, dim_product, "product_id")),
-        _rule("fact_sales", "foreign_key_store", _orphans(fact, dim_store, "store_id")),
-    ]
-    return reduce(DataFrame.unionByName, rules)
+                          fact: DataFrame, only: set | None = None) -> DataFrame:
+    """NOT NULL, primary-key and foreign-key violations, one row per rule.
+
+    ``only`` restricts the check to the given (table, rule) pairs, so a caller
+    that needs a few rules does not pay for the others' passes over the fact.
+    """
+    rules = {
+        ("dim_product", "not_null"): lambda: _any_null(dim_product),
+        ("dim_product", "primary_key"): lambda: _duplicate_keys(dim_product, "product_id"),
+        ("dim_store", "not_null"): lambda: _any_null(dim_store),
+        ("dim_store", "primary_key"): lambda: _duplicate_keys(dim_store, "store_id"),
+        ("fact_sales", "primary_key"): lambda: _duplicate_keys(fact, "sales_id"),
+        ("fact_sales", "foreign_key_product"): lambda: _orphans(fact, dim_product, "product_id"),
+        ("fact_sales", "foreign_key_store"): lambda: _orphans(fact, dim_store, "store_id"),
+    }
+    parts = [_rule(t, r, build()) for (t, r), build in rules.items()
+             if only is None or (t, r) in only]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_row(name: str, expected: Column, actual: Column, frame: DataFrame) -> DataFrame:

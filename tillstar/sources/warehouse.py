@@ -36,10 +36,10 @@ def table_location(root: str, table: str) -> str:
 
 def blocking_violations(star: Star) -> dict[tuple[str, str], int]:
     """Counts of violated blocking rules (a handful of numbers)."""
-    checks = constraint_violations(star.dim_product, star.dim_store, star.fact)
+    checks = constraint_violations(star.dim_product, star.dim_store, star.fact,
+                                   only=BLOCKING_RULES)
     rows = checks.where(F.col("violations") > 0).collect()
-    return {(r["table_name"], r["rule"]): r["violations"] for r in rows
-            if (r["table_name"], r["rule"]) in BLOCKING_RULES}
+    return {(r["table_name"], r["rule"]): r["violations"] for r in rows}
 
 
 def load_warehouse(star: Star, root: str) -> str:
