@@ -23,18 +23,19 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstar.functions.money import money
 from tillstar.operators.clean import parse_sales
 from tillstar.operators.keys import sequence_ids
 from tillstar.operators.quality import utc_date
 from tillstar.operators.star import (
+    BROADCAST_ROW_LIMIT,
     FACT_COLUMNS,
     INPUT_ORDER,
     Star,
-    checked_broadcast,
     keyed_sales,
     products_from_sums,
 )
@@ -44,6 +45,24 @@ LANDING_DAY = r"landed=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 MEASURES = ["unit_price", "cogs", "gross_margin_percentage"]
 
 
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("landing_date", T.DateType()),
+    T.StructField("landing_batch", T.DateType()),
+    T.StructField("fact_version", T.IntegerType()),
+    T.StructField("fact_rows", T.LongType()),
+    T.StructField("max_file", T.StringType()),
+    T.StructField("max_line", T.LongType()),
+    T.StructField("max_store_id", T.LongType()),
+    T.StructField("store_count", T.LongType()),
+    T.StructField("product_count", T.LongType()),
+])
+
+
+def _sized(dim: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a dimension whose counted size is within the limit."""
+    return F.broadcast(dim) if rows <= BROADCAST_ROW_LIMIT else dim
+
+
 def landing_day(source_file: Column, landed_at: Column) -> Column:
     """The landing day named in the file path, else the UTC date it landed."""
     named = F.try_to_date(F.regexp_extract(source_file, LANDING_DAY, 1), "yyyy-MM-dd")
@@ -68,11 +87,15 @@ class IncrementalWarehouse:
             return None
 
     def committed(self) -> list:
-        """Committed landing days with their state (a few fields per day)."""
-        m = self._manifest()
-        if m is None:
-            return []
-        return m.orderBy("landing_date").collect()
+        """Committed landing days with their state (a few fields per day).
+
+        Read from the manifest once, then kept up to date as increments are
+        committed by this object.
+        """
+        if getattr(self, "_committed", None) is None:
+            m = self._manifest()
+            self._committed = [] if m is None else m.orderBy("landing_date").collect()
+        return list(self._committed)
 
     def _snapshot(self, table: str, day) -> DataFrame:
         return (self.spark.read.parquet(self._p(table, f"landing_date={day.isoformat()}"))
@@ -140,15 +163,14 @@ class IncrementalWarehouse:
             landed = (dated.where(F.col("landing_date").isin(sorted(done | set(new_days))))
                       .withColumn("landing_batch", F.lit(new_days[0])))
             self._rebuild(landed, prev, last_day)
-        manifest = self.spark.createDataFrame(
-            [(d,) for d in new_days], "landing_date date").select(
-            "landing_date",
-            F.lit(new_days[0]).alias("landing_batch"),
-            F.lit(self._version).cast("int").alias("fact_version"),
-            F.lit(self._rows).cast("bigint").alias("fact_rows"),
-            F.lit(self._max[0]).alias("max_file"),
-            F.lit(self._max[1]).cast("bigint").alias("max_line"))
-        manifest.coalesce(1).write.mode("append").parquet(self._p("_manifest"))
+        entries = [Row(landing_date=d, landing_batch=new_days[0], fact_version=self._version,
+                       fact_rows=self._rows, max_file=self._max[0], max_line=self._max[1],
+                       max_store_id=self._stores[0], store_count=self._stores[1],
+                       product_count=self._products)
+                   for d in new_days]
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(self._p("_manifest"))
+        self._committed = sorted(self.committed() + entries, key=lambda r: r["landing_date"])
 
     def _product_sums(self, sales: DataFrame) -> DataFrame:
         aggs = []
@@ -180,16 +202,26 @@ class IncrementalWarehouse:
         fresh = firsts.join(old_stores, [firsts["branch"].eqNullSafe(old_stores["branch"]),
                                          firsts["city"].eqNullSafe(old_stores["city"])],
                             "left_anti")
-        base = old_stores.agg(F.coalesce(F.max("store_id"), F.lit(0))).first()[0]
+        base = prev["max_store_id"]
         order = Window.orderBy("_first", "branch", "city")
         new_stores = fresh.select(
             (F.lit(base) + F.row_number().over(order)).cast("bigint").alias("store_id"),
             "branch", "city")
         dim_store = self._write_snapshot(old_stores.unionByName(new_stores), "dim_store",
                                          last_day)
-
-        shifted = (old_products.alias("o").join(dim_product.alias("n"), "product_line")
-                   .where(F.col("o.product_id") != F.col("n.product_id")).limit(1).count() > 0)
+        added = dim_store.where(F.col("store_id") > base).count()
+        self._stores = (base + added, prev["store_count"] + added)
+
+        # One pass over the small dimension: its size, and whether any
+        # existing product line changed key.
+        stats = (dim_product.join(old_products.select("product_line",
+                                                      F.col("product_id").alias("_old")),
+                                  "product_line", "left")
+                 .agg(F.count(F.lit(1)).alias("n"),
+                      F.count(F.when(F.col("_old") != F.col("product_id"), F.lit(1)))
+                      .alias("moved")).first())
+        self._products = stats["n"]
+        shifted = stats["moved"] > 0
         version = prev["fact_version"]
         if shifted:
             remap = (old_products.select("product_id", "product_line")
@@ -198,13 +230,14 @@ class IncrementalWarehouse:
             done_batches = sorted({r["landing_batch"] for r in self.committed()})
             old_fact = (self.spark.read.parquet(self._fact_path(version))
                         .where(F.col("landing_batch").isin(done_batches)))
-            moved = (old_fact.join(checked_broadcast(remap), "product_id", "left")
+            moved = (old_fact.join(_sized(remap, self._products), "product_id", "left")
                      .withColumn("product_id", F.coalesce(F.col("_new"), F.col("product_id")))
                      .select(*FACT_COLUMNS, "landing_batch"))
             version += 1
             self._write_fact(moved, version)
 
-        keyed = keyed_sales(batch, checked_broadcast(dim_product), checked_broadcast(dim_store),
+        keyed = keyed_sales(batch, _sized(dim_product, self._products),
+                            _sized(dim_store, self._stores[1]),
                             keep=tuple(INPUT_ORDER) + ("landing_batch",))
         numbered = sequence_ids(keyed, INPUT_ORDER, "_seq")
         rows = numbered.withColumn("sales_id", (F.col("_seq") + F.lit(prev["fact_rows"]))
@@ -229,6 +262,9 @@ class IncrementalWarehouse:
         self._write_fact(rows, version)
         stats = landed.agg(F.count(F.lit(1)).alias("n"),
                            F.max(F.struct(*INPUT_ORDER)).alias("hi")).first()
+        n_stores = star.dim_store.count()
+        self._stores = (n_stores, n_stores)
+        self._products = star.dim_product.count()
         self._version = version
         self._rows = stats["n"]
         self._max = (stats["hi"]["source_file"], stats["hi"]["source_line"])
