@@ -36,3 +36,11 @@ def test_fact_rows_are_shuffled_once_for_numbering(spark):
     wide_scans = [s for s in re.findall(r"ReadSchema: struct<([^>]*)>", plan) if "total" in s]
     assert len(wide_scans) == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_raw_reports_are_a_single_pass(spark):
+    for job in (R.report_sales_by_product_line, R.report_product_performance_by_city):
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        scans = re.findall(r"\(\d+\) Scan parquet", plan)
+        assert len(scans) == 1, job.__name__
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
