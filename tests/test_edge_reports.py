@@ -113,3 +113,15 @@ def test_raw_view_equals_warehouse_view(spark):
         a = sorted(tuple(r) for r in report(raw_view).collect())
         b = sorted(tuple(r) for r in report(wh_view).collect())
         assert a == b, report.__name__
+
+
+def test_top_n_jobs_at_their_edges(spark):
+    view = star_view(_star(spark))
+    top = [tuple(r) for r in A.top_stores(view, 10).collect()]
+    assert [t[0] for t in top] == [1, 2, 3]
+    assert [t[1:3] for t in top] == [("Northport", "A"), ("Northport", "B"), ("Southvale", "C")]
+    assert [tuple(r) for r in A.top_stores(view, 1).collect()] == [
+        (1, "Northport", "A", 3, 150.0, 1)]
+    # Both Northport groups tie for rank 1, so k=1 keeps both.
+    tied = [tuple(r) for r in A.top_product_stores(view, 1).collect()]
+    assert tied == [("Northport", 1, "Food", "A", 150.0), ("Northport", 1, "Toys", "B", 150.0)]
