@@ -80,3 +80,11 @@ def test_headers():
     assert [m[2] for m in again] == [m[2] for m in mapping]
     with pytest.raises(ValueError):
         header_mapping(["Unit price", "unit_price"])
+
+
+def test_normalize_headers_job(spark, data_root):
+    from tillstar.plans.build import normalize_headers
+    rows = [tuple(r) for r in normalize_headers(spark, f"{data_root}/sf0.001").collect()]
+    assert [r[0] for r in rows] == list(range(1, 21))
+    assert all(normalize_header(r[2]) == r[2] for r in rows)
+    assert rows[8] == (9, "tax_5", "tax_5") and rows[-1] == (20, "landed_at", "landed_at")
