@@ -103,3 +103,13 @@ def test_month_partitions_round_trip(spark):
     assert _rows(back) == _rows(fact)
     W.write_fact_by_month(fact.where(F.col("sales_id") <= 2), path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_load_reconciliation_passes_on_the_given_tables(spark, data_root):
+    from tillstar.plans.audits import load_reconciliation
+    rows = load_reconciliation(spark, f"{data_root}/odd").collect()
+    assert {r["check_name"] for r in rows} == {
+        "fact_rows_equal_input_lines", "product_keys_dense", "store_keys_dense",
+        "sales_keys_dense", "store_revenue_equals_fact_revenue",
+        "product_report_rows_equal_products"}
+    assert all(r["passed"] for r in rows), [tuple(r) for r in rows if not r["passed"]]
