@@ -5,9 +5,9 @@ function, all stretches of the text with their smallest hash at the same place
 form a compact window (left, centre, right); the Cartesian tree of the hashes
 lists the windows that hold a stretch of the wanted length. Stretches of two
 documents that share most shingles have the same smallest hash under most of
-the functions, so equal hashes of windows give candidates, a pair of documents
-that agrees under enough functions is compared word by word, and what is
-returned passed that comparison.
+the functions, so equal hashes of windows give candidates. A pair of documents
+that agrees under enough functions is compared shingle by shingle over the
+stretches that the windows name, and what is returned passed that comparison.
 
 Every window is linked to the first one with its hash, never to all others, so
 the work grows with the text and not with the square of a passage's copies.
@@ -57,7 +57,7 @@ def window_rows(docs: DataFrame, min_words: int, shingle_words: int, functions:
             for row, text in enumerate(batch.column("text")):
                 hashes = shingle_hashes(words(text.as_py()), shingle_words)
                 for number in range(functions if len(hashes) >= least else 0):
-                    values = permuted(hashes, number + 1)
+                    values = permuted(hashes, number + 1) >> np.uint64(4) << np.uint64(4) | np.uint64(number)
                     part = np.array(list(compact_windows(values, least)), np.int64)
                     part = np.column_stack([part, np.full(len(part), row), values[part[:, 1]].view(np.int64)])
                     found.append(part)
@@ -74,6 +74,7 @@ def window_rows(docs: DataFrame, min_words: int, shingle_words: int, functions:
         first = np.repeat(begins, np.diff(np.r_[begins, len(key)]))
         later = first != np.arange(len(key))
         spread = permuted((place[0] * 1_000_003 + place[2]).view(np.uint64), 0).view(np.int64)
+        spread = spread & ~15 | key & 15  # the last bits name the function
         types = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
         names = ("doc_id", "version", "centre", "before", "after")
         source = pa.StructArray.from_arrays(
@@ -99,7 +100,8 @@ def candidate_pairs(windows: DataFrame, min_functions: int) -> DataFrame:
             F.min(F.col("centre") - before).alias("start"), F.max(F.col("centre") + after).alias("end"),
             F.min(F.col("source.centre") - before).alias("source_start"),
             F.max(F.col("source.centre") + after).alias("source_end"),
-            F.count(F.lit(1)).alias("windows")).where(F.col("windows") >= min_functions)
+            F.expr("bit_or(shiftleft(1, cast(key & 15 AS int)))").alias("functions")).where(
+                F.bit_count("functions") >= min_functions)
 
 
 def matching_spans(text: np.ndarray, source: np.ndarray, least: int,
@@ -107,41 +109,60 @@ def matching_spans(text: np.ndarray, source: np.ndarray, least: int,
     """(start, end, source start, source end, similarity) of shared stretches.
 
     Places whose shingle occurs in the other text are joined across short gaps;
-    a stretch counts if it is long enough and its set of shingles is similar
-    enough to that of the stretch it matches. Where the joined stretch fails,
-    its unbroken parts are tried.
+    a stretch counts if it is long enough, and the stretch it matches is about as
+    long and has a similar enough set of shingles. Where the joined stretch fails,
+    the unbroken runs in it that are long enough count.
     """
     order = np.argsort(source, kind="stable")
     at = np.searchsorted(source[order], text)
     at[at == len(source)] = 0
     partner = order[at]
     places = np.flatnonzero(source[partner] == text) if len(source) else np.empty(0, np.int64)
-    for joined in np.split(places, np.flatnonzero(np.diff(places) > least // 3) + 1):
-        parts = [joined]
-        while parts:
-            part = parts.pop()
-            if len(part) < similarity * least or part[-1] - part[0] + 1 < least:
-                continue
-            a, b = int(part[0]), int(part[-1]) + 1
-            c, d = int(partner[part].min()), int(partner[part].max()) + 1
-            one, two = np.unique(text[a:b]), np.unique(source[c:d])
-            shared = len(np.intersect1d(one, two, assume_unique=True))
-            share = shared / (len(one) + len(two) - shared)
-            if share >= similarity:
-                yield a, b, c, d, share
-            else:
-                broken = np.flatnonzero((np.diff(part) > 1) | (np.diff(partner[part]) != 1)) + 1
-                parts += np.split(part, broken) if len(broken) else []
+    for part in np.split(places, np.flatnonzero(np.diff(places) > least // 3) + 1):
+        if len(part) < similarity * least or part[-1] - part[0] + 1 < least:
+            continue
+        a, b = int(part[0]), int(part[-1]) + 1
+        c, d = int(partner[part].min()), int(partner[part].max()) + 1
+        one, two = np.unique(text[a:b]), np.unique(source[c:d])
+        shared = len(np.intersect1d(one, two, assume_unique=True))
+        share = shared / (len(one) + len(two) - shared)
+        if share >= similarity and d - c >= similarity * (b - a):
+            yield a, b, c, d, share
+        else:
+            yield from unbroken_runs(text, source, part, partner, least)
+
+
+def unbroken_runs(text: np.ndarray, source: np.ndarray, part: np.ndarray, partner: np.ndarray,
+                  least: int) -> Iterator[tuple[int, int, int, int, float]]:
+    """Runs of ``least`` or more equal shingles that touch the places in ``part``.
+
+    Each run is followed from a place and its partner in both directions; the
+    next place looked at is the first one behind it.
+    """
+    one, two, behind = text.tolist(), source.tolist(), -1
+    for i, j in zip(part.tolist(), partner[part].tolist()):
+        if i < behind:
+            continue
+        a, c, b, d = i, j, i + 1, j + 1
+        while a and c and one[a - 1] == two[c - 1]:
+            a, c = a - 1, c - 1
+        while b < len(one) and d < len(two) and one[b] == two[d]:
+            b, d = b + 1, d + 1
+        if b - a >= least:
+            yield a, b, c, d, 1.0
+        behind = b
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, shingle_words: int = 5,
-                      similarity: float = 0.8, functions: int = 4, min_functions: int = 2) -> DataFrame:
+                      similarity: float = 0.8, functions: int = 4, min_functions: int = 1) -> DataFrame:
     """Passages of ``min_words`` words or more that an earlier document has too.
 
     Returns doc_id, version, start, end (words of the text, end exclusive),
     source_id, source_start, source_end and similarity. "Earlier" is by doc_id,
     so the first document with a passage is never listed for it. Words are
-    compared with A-Z in lower case.
+    compared with A-Z in lower case. Since candidates are compared anyway, one of
+    up to 16 ``functions`` is enough to make one; ``min_functions`` can ask for
+    more, which saves comparisons but misses some passages with changed words.
 
     Rows with a null doc_id or text are not compared, repeated rows count once,
     and ``version`` (a checksum of the text) tells apart texts under one id.

@@ -124,7 +124,7 @@ def binomial_cdf(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, F.least(top * total, F.lit(1.0))).otherwise(1.0)
 
 
-def certified_cutoffs(labelled: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
+def certified_cutoffs(labelled: DataFrame, risk: float = 0.05, error: float = 0.05) -> DataFrame:
     """One row per stratum with a cutoff per score (null: none may be used).
 
     ``labelled`` has ``stratum``, ``measures`` and ``good`` (boolean). With
@@ -182,7 +182,7 @@ def labelled_measures(measures: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def document_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
-                      risk: float = 0.02, error: float = 0.05) -> DataFrame:
+                      risk: float = 0.05, error: float = 0.05) -> DataFrame:
     """doc_id, measures, base_failed and kept for every row of ``docs``.
 
     Rows are judged one by one, so repeated rows get equal verdicts, null texts
@@ -196,7 +196,7 @@ def document_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
-                        risk: float = 0.02, error: float = 0.05) -> DataFrame:
+                        risk: float = 0.05, error: float = 0.05) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their own columns.
 
     Measures of the labelled documents are taken first, then all rows are
