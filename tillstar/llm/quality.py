@@ -183,27 +183,22 @@ def labelled_measures(measures: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
                       risk: float = 0.05, error: float = 0.05) -> DataFrame:
-    """doc_id, measures, base_failed and kept for every row of ``docs``.
+    """doc_id, text_key, measures, base_failed and kept for every row of ``docs``.
 
     Rows are judged one by one, so repeated rows get equal verdicts, null texts
     fail the base rules, and a null stratum is a stratum of its own. An empty
-    ``labels`` table leaves only the base rules.
+    ``labels`` table leaves only the base rules. ``text_key`` is a hash of the
+    text that tells apart texts under one id.
     """
-    measures = measured(docs.select("doc_id", F.col(stratum).alias("stratum"), "text")) \
-        .drop("text").checkpoint()
+    measures = measured(docs.select("doc_id", F.col(stratum).alias("stratum"),
+                                    F.xxhash64("text").alias("text_key"), "text")).drop("text").checkpoint()
     return judged(measures, certified_cutoffs(labelled_measures(measures, labels), risk, error)) \
         .drop("stratum")
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
-                        risk: float = 0.05, error: float = 0.05) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their own columns.
-
-    Measures of the labelled documents are taken first, then all rows are
-    judged in one narrow pass, so that texts are never shuffled.
-    """
-    known = measured(docs.select("doc_id", F.col(stratum).alias("stratum"), "text")).drop("text")
-    cutoffs = certified_cutoffs(labelled_measures(known, labels), risk, error)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
-                       F.col(stratum).alias("stratum"), F.col("text").alias("text"))
-    return judged(measured(rows), cutoffs).where("kept").select("document.*")
+def keep_good_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that ``document_verdicts`` keeps, with their own columns."""
+    rejected = document_verdicts(docs, labels, **options).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_id"))
+                     & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
