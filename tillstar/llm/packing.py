@@ -44,12 +44,13 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    own, vocab = Tokenizer.from_file(path), spec["model"].get("vocab", {})
+    vocab = spec["model"].get("vocab", {})
     merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"].get("merges", [])]
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     if not (spec["model"]["type"] == "BPE" and spec["normalizer"] is None
             and plain.items() <= (spec["pre_tokenizer"] or {}).items()
             and all(vocab.get(a + b) == 256 + i for i, (a, b) in enumerate(merges))):
+        own = Tokenizer.from_file(path)
         return lambda text: own.encode(text, add_special_tokens=False).ids
     letters, special = byte_alphabet(), [t["content"] for t in spec["added_tokens"]]
     quick = tiktoken.Encoding(
@@ -58,8 +59,8 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
         pat_str=r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 
     def encode(text: str) -> list[int]:
-        if any(s in text for s in special):
-            return own.encode(text, add_special_tokens=False).ids
+        if any(s in text for s in special):  # too rare to keep a second vocabulary in memory
+            return Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
         return quick.encode_ordinary(text)
     return encode
 
@@ -80,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc.as_py(), i, a, b - a, ids[a:b].tobytes())
                          for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-                if len(rows) > 20_000:
+                if len(rows) > 2_000:
                     yield table(rows)
                     rows = []
             yield table(rows)

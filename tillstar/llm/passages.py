@@ -27,6 +27,8 @@ from pyspark.sql.window import Window
 from tillstar.llm.hashing import permuted, shingle_hashes, words
 
 SPACE = r"[\x20\x09-\x0D]+"
+#: Documents whose windows are linked with each other before they are sent on.
+BATCH_DOCS = 2000
 WINDOW = "doc_id long, version int, centre int, before int, after int"
 
 
@@ -52,16 +54,20 @@ def window_rows(docs: DataFrame, min_words: int, shingle_words: int, functions:
     least = min_words - shingle_words + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: list[np.ndarray] = []
-            for row, text in enumerate(batch.column("text")):
-                hashes = shingle_hashes(words(text.as_py()), shingle_words)
-                for number in range(functions if len(hashes) >= least else 0):
-                    values = permuted(hashes, number + 1) >> np.uint64(4) << np.uint64(4) | np.uint64(number)
-                    part = np.array(list(compact_windows(values, least)), np.int64)
-                    part = np.column_stack([part, np.full(len(part), row), values[part[:, 1]].view(np.int64)])
-                    found.append(part)
-            yield linked(batch, np.concatenate(found) if found else np.empty((0, 5), np.int64))
+        for whole in batches:
+            for begin in range(0, whole.num_rows, BATCH_DOCS):
+                yield windows(whole.slice(begin, BATCH_DOCS))
+
+    def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found: list[np.ndarray] = []
+        for row, text in enumerate(batch.column("text")):
+            hashes = shingle_hashes(words(text.as_py()), shingle_words)
+            for number in range(functions if len(hashes) >= least else 0):
+                values = permuted(hashes, number + 1) >> np.uint64(4) << np.uint64(4) | np.uint64(number)
+                part = np.array(list(compact_windows(values, least)), np.int64)
+                part = np.column_stack([part, np.full(len(part), row), values[part[:, 1]].view(np.int64)])
+                found.append(part)
+        return linked(batch, np.concatenate(found) if found else np.empty((0, 5), np.int64))
 
     def linked(batch: pa.RecordBatch, rows: np.ndarray) -> pa.RecordBatch:
         left, centre, right, row, key = rows.T
@@ -86,8 +92,12 @@ def window_rows(docs: DataFrame, min_words: int, shingle_words: int, functions:
     return docs.mapInArrow(run, f"key long, {WINDOW}, source struct<{WINDOW}>")
 
 
-def candidate_pairs(windows: DataFrame, min_functions: int) -> DataFrame:
-    """Pairs of a document and an earlier one, with the stretches to compare."""
+def candidate_pairs(windows: DataFrame, min_functions: int, least: int) -> DataFrame:
+    """Pairs of a document and an earlier one, with the stretches to compare.
+
+    Pairs whose stretches are shorter than ``least`` shingles can't share a
+    passage of the wanted length and are left out.
+    """
     same = Window.partitionBy("key").orderBy("doc_id", "version", "centre")
     place = F.struct("doc_id", "version", "centre", "before", "after")
     links = windows.select("key", *WINDOW.replace(",", "").split()[::2],
@@ -101,7 +111,8 @@ def candidate_pairs(windows: DataFrame, min_functions: int) -> DataFrame:
             F.min(F.col("source.centre") - before).alias("source_start"),
             F.max(F.col("source.centre") + after).alias("source_end"),
             F.expr("bit_or(shiftleft(1, cast(key & 15 AS int)))").alias("functions")).where(
-                F.bit_count("functions") >= min_functions)
+                (F.bit_count("functions") >= min_functions) & (F.col("end") - F.col("start") + 1 >= least)
+                & (F.col("source_end") - F.col("source_start") + 1 >= least))
 
 
 def matching_spans(text: np.ndarray, source: np.ndarray, least: int,
@@ -109,8 +120,8 @@ def matching_spans(text: np.ndarray, source: np.ndarray, least: int,
     """(start, end, source start, source end, similarity) of shared stretches.
 
     Places whose shingle occurs in the other text are joined across short gaps;
-    a stretch counts if it is long enough, and the stretch it matches is about as
-    long and has a similar enough set of shingles. Where the joined stretch fails,
+    a stretch counts if it is long enough and its set of shingles is similar
+    enough to that of the stretch it matches. Where the joined stretch fails,
     the unbroken runs in it that are long enough count.
     """
     order = np.argsort(source, kind="stable")
@@ -126,7 +137,7 @@ def matching_spans(text: np.ndarray, source: np.ndarray, least: int,
         one, two = np.unique(text[a:b]), np.unique(source[c:d])
         shared = len(np.intersect1d(one, two, assume_unique=True))
         share = shared / (len(one) + len(two) - shared)
-        if share >= similarity and d - c >= similarity * (b - a):
+        if share >= similarity:
             yield a, b, c, d, share
         else:
             yield from unbroken_runs(text, source, part, partner, least)
@@ -171,7 +182,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, shingle_words: int =
         F.col("doc_id").cast("long"), F.hash("text").alias("version"), F.col("text").alias("text"))
     windows = window_rows(rows.withColumn("text", F.col("text").cast("binary")),
                           min_words, shingle_words, functions)
-    pairs = candidate_pairs(windows, min_functions)
+    pairs = candidate_pairs(windows, min_functions, int(similarity * (min_words - shingle_words + 1)))
     sides = pairs.select(F.explode(F.array(*[F.struct(
         F.col(f"{p}{i}").alias("doc_id"), F.col(f"{p}version").alias("version"),
         F.col(f"{p}start").alias("from"), F.col(f"{p}end").alias("to"), F.lit(k).alias("side"),
@@ -231,13 +242,12 @@ def cut_repeated_passages(docs: DataFrame, **options) -> DataFrame:
             F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "_spans")
 
     @F.udf("string", useArrow=True)
-    def cut(text: str, found: list) -> str:
-        return without_spans(text, [(x["start"], x["end"]) for x in found])
+    def cut(text: str | None, found: list | None) -> str | None:
+        return without_spans(text, [(x["start"], x["end"]) for x in found]) if found else text
 
     joined = docs.join(spans, (docs["doc_id"] == F.col("_id"))
                        & (F.hash(docs["text"]) == F.col("_version")), "left")
-    text = F.when(F.col("_spans").isNotNull(), cut("text", "_spans")).otherwise(F.col("text"))
-    changed = joined.select(*[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+    changed = joined.select(*[cut("text", "_spans").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
                             F.col("_spans").isNotNull().alias("_cut"))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(
