@@ -27,8 +27,8 @@ ENDS = ("user", "assistant")
 MERGE, RELABEL, INSERT = 1, 2, 3
 FAR = 1 << 40
 
-#: Parts of a conversation hold at most so many turns or characters, but one turn at least.
-PART_TURNS, PART_CHARS = 512, 4_000_000
+#: A part of a conversation is closed once it has so many characters.
+PART_CHARS = 4_000_000
 
 
 def _steps(role: str | None) -> dict[str, list[tuple[int, str, str]]]:
@@ -102,8 +102,8 @@ _TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 _PART = "conv_id long, turn long, tie long, number int, turns array<struct<role: string, text: string>>"
 
 
-def conversation_parts(turns: DataFrame) -> DataFrame:
-    """Turns in order, gathered into parts of bounded size.
+def conversation_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Turns in order, gathered into parts of up to ``part_turns``.
 
     Rows are ranged by conversation and turn, so that one long conversation is
     spread over many tasks. (turn, tie, number) orders the parts.
@@ -114,7 +114,7 @@ def conversation_parts(turns: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                if part and (row["conv_id"] != head[0] or len(part) >= PART_TURNS or chars >= PART_CHARS):
+                if part and (row["conv_id"] != head[0] or len(part) >= part_turns or chars >= PART_CHARS):
                     out.append((*head, number, part))
                     part, number, chars = [], number + 1, 0
                 if not part:
@@ -158,17 +158,17 @@ def _chain(parts: pd.DataFrame) -> pd.DataFrame:
         part=range(len(parts)), entry=states[:-1], leave=states[1:], last=[*[False] * (len(parts) - 1), True])
 
 
-def repaired_conversations(turns: DataFrame) -> DataFrame:
+def repaired_conversations(turns: DataFrame, part_turns: int = 512) -> DataFrame:
     """conv_id, part, turns, cost, actions and rendered text of every conversation.
 
-    ``turns`` has conv_id, turn, role and text. A conversation of up to 512
-    turns is one row; the parts of a longer one, joined in order, are its text.
+    ``turns`` has conv_id, turn, role and text. A conversation of up to
+    ``part_turns`` is one row; the parts of a longer one, joined in order, are its text.
     Turns are ordered by ``turn`` (nulls first), those with equal numbers by a
     hash of their content. Null texts are empty turns, unknown and null roles
     are relabelled, repeated rows are turns like others, and rows without a
     conv_id make up one conversation.
     """
-    parts = conversation_parts(turns).checkpoint()
+    parts = conversation_parts(turns, part_turns).checkpoint()
     key = ["conv_id", "turn", "tie", "number"]
     long = parts.groupBy("conv_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
         F.col("conv_id").alias("_conv"))
