@@ -43,3 +43,20 @@ def test_each_day_equals_a_full_refresh(spark):
         assert _same(full.dim_store, got.dim_store)
         assert _same(full.fact, got.fact)
     assert wh.star().fact.count() == 6
+
+
+def test_days_may_arrive_out_of_order(spark):
+    days = [dt.date(2024, 4, d) for d in (1, 3, 2, 4)]
+    raw = None
+    for n, day in enumerate(days, 1):
+        part = _day(spark, day, [dict(product_line="Toys", branch="ABCD"[n - 1])] * n)
+        raw = part if raw is None else raw.unionByName(part)
+    sales = parse_sales(raw)
+    root = tempfile.mkdtemp(prefix="tillstar-inc-")
+    for n in range(1, 5):
+        IncrementalWarehouse(spark, root).append(sales, [days[n - 1]])
+        landed = sales.where(landing_day(F.col("source_file"), F.col("landed_at")).isin(days[:n]))
+        full, got = build_star(landed), IncrementalWarehouse(spark, root).star()
+        assert _same(full.dim_product, got.dim_product)
+        assert _same(full.dim_store, got.dim_store)
+        assert _same(full.fact, got.fact)

@@ -26,7 +26,21 @@ def exact_sum(c: Column) -> Column:
 def exact_mean(c: Column) -> Column:
     """Mean of the non-NULL values; NULL when there are none."""
     m = money(c)
-    return F.try_divide(F.sum(m), F.count(m))
+    return exact_quotient(F.sum(m), F.count(m))
+
+
+def exact_quotient(total: Column, count: Column) -> Column:
+    """An exact sum over a count, to 15 places; NULL when the count is 0.
+
+    These types keep Spark from cutting the quotient to 6 places, so that
+    rounding it to cents rounds only once.
+    """
+    return F.try_divide(total.cast("decimal(27,4)"), count.cast("decimal(15,0)"))
+
+
+def ratio(part: Column, whole: Column) -> Column:
+    """Two exact amounts divided as doubles; NULL when ``whole`` is 0 or NULL."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
 def round_half_up(c: Column, places: int = 2) -> Column:

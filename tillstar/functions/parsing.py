@@ -28,13 +28,16 @@ def missing_to_null(c: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Plain decimal text to double, else NULL (no exponents, no words)."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    """Plain decimal text to double, else NULL (no exponents, no words).
+
+    Amounts are summed with 14 digits before the point, so longer ones are NULL.
+    """
+    return F.when(text.rlike(DECIMAL_TEXT) & text.try_cast("decimal(18,4)").isNotNull(), text.try_cast("double"))
 
 
 def parse_quantity(text: Column) -> Column:
     """Whole numbers, also written with a zero fraction (``3.0``), else NULL."""
-    return F.when(text.rlike(WHOLE_TEXT), text.try_cast("decimal(38,0)").cast("bigint"))
+    return F.when(text.rlike(WHOLE_TEXT), text.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def parse_date(text: Column) -> Column:

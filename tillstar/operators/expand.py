@@ -28,7 +28,7 @@ DEFAULT_TICKET_VALUE = 100.0
 DEFAULT_RATING = 7.0
 # Window of synthetic sale dates: start day and number of days.
 START_DATE = "2024-01-01"
-DATE_SPAN_DAYS = 89
+DATE_SPAN_DAYS = 90
 # Opening hours: first hour and number of hours.
 FIRST_HOUR = 9
 OPEN_HOURS = 13
@@ -69,8 +69,8 @@ def measure_source(df: DataFrame, name: str, default: float) -> Column:
 def prepared_summary(raw: DataFrame) -> DataFrame:
     """Normalized summary lines with ``n``, ``v``, ``r`` and a copy number.
 
-    Identical repeated lines each expand; ``_copy`` tells them apart so that
-    their draws differ.
+    Lines of one group each expand; ``_copy`` tells them apart so that their
+    draws differ.
     """
     df = normalize_headers(raw)
     lines = df.select(
@@ -79,7 +79,7 @@ def prepared_summary(raw: DataFrame) -> DataFrame:
         measure_source(df, "avg_transaction_value", DEFAULT_TICKET_VALUE).alias("v"),
         measure_source(df, "avg_customer_rating", DEFAULT_RATING).alias("r"),
         F.col("total_transactions").alias("_raw_count"))
-    copies = Window.partitionBy(*SUMMARY_KEYS, "_raw_count", "v", "r").orderBy("n")
+    copies = Window.partitionBy(*SUMMARY_KEYS).orderBy("_raw_count", "v", "r")
     return lines.withColumn("_copy", F.row_number().over(copies)).drop("_raw_count")
 
 

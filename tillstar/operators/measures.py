@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import in_hours, is_weekend, weekday_of
-from tillstar.functions.money import as_double, money, round_half_up
+from tillstar.functions.money import as_double, exact_quotient, money, round_half_up
 
 # Time-of-day bands, hours inclusive.
 DAYPARTS = {"morning": (9, 12), "afternoon": (13, 17), "evening": (18, 21)}
@@ -41,7 +41,7 @@ def daily(fact: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _ratio(num: Column, den: Column) -> Column:
-    return F.try_divide(num, den)
+    return exact_quotient(num, den)
 
 
 def transaction_count() -> Column:

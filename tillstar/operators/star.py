@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.functions.money import round_half_even
+from tillstar.functions.money import exact_quotient, round_half_even
 from tillstar.operators.keys import sequence_ids, sorted_keys
 from tillstar.session import ensure_checkpoint_dir
 
@@ -162,7 +162,7 @@ def product_keys(groups: DataFrame) -> DataFrame:
 def products_from_sums(lines: DataFrame) -> DataFrame:
     """``dim_product`` from per-line exact sums and counts (``_<measure>_sum``/``_n``)."""
     means = lines.select("product_line", *[
-        round_half_even(F.try_divide(F.col(f"_{c}_sum"), F.col(f"_{c}_n"))).alias(c)
+        round_half_even(exact_quotient(F.col(f"_{c}_sum"), F.col(f"_{c}_n"))).alias(c)
         for c in ("unit_price", "cogs", "gross_margin_percentage")])
     return sorted_keys(means, ["product_line"], "product_id").select(
         *DIM_PRODUCT_SCHEMA.fieldNames())

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import hour_of, in_hours, is_weekend, month_start, weekday_of
-from tillstar.functions.money import as_double, exact_mean, exact_sum, money
+from tillstar.functions.money import exact_mean, exact_quotient, exact_sum, money, ratio
 from tillstar.operators import measures as M
 from tillstar.operators.views import known_products
 from tillstar.plans import reports as R
@@ -51,7 +51,7 @@ def city_summary(view: DataFrame) -> DataFrame:
         M.rounded(F.col("_avg")).alias("avg_transaction_value"),
         M.rounded(F.col("_rating")).alias("avg_rating"),
         "first_sale_date", "last_sale_date", "active_days",
-        M.rounded(F.try_divide(F.col("_rev"), F.col("active_days"))).alias("avg_daily_revenue"))
+        M.rounded(exact_quotient(F.col("_rev"), F.col("active_days"))).alias("avg_daily_revenue"))
 
 
 def payment_mix(view: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def payment_mix(view: DataFrame) -> DataFrame:
     return g.select(
         "city", "payment", "transaction_count",
         M.rounded(F.col("_rev")).alias("total_revenue"),
-        as_double(F.try_divide(F.col("_rev"), F.nullif(F.sum("_rev").over(city), F.lit(0))))
+        ratio(F.col("_rev"), F.sum("_rev").over(city))
         .alias("revenue_share"))
 
 
@@ -88,7 +88,7 @@ def product_line_share(view: DataFrame) -> DataFrame:
     return lines.select(
         "city", "product_line",
         M.rounded(F.col("_rev")).alias("line_revenue"),
-        as_double(F.try_divide(F.col("_rev"), F.nullif(F.col("_city_rev"), F.lit(0)))).alias("share"),
+        ratio(F.col("_rev"), F.col("_city_rev")).alias("share"),
         F.rank().over(rank).cast("bigint").alias("share_rank"))
 
 
@@ -100,7 +100,7 @@ def store_city_rank(view: DataFrame) -> DataFrame:
         "city", "branch", M.rounded(F.col("_rev")).alias("total_revenue"),
         F.rank().over(rank).cast("bigint").alias("city_rank"),
         F.dense_rank().over(rank).cast("bigint").alias("city_dense_rank"),
-        as_double(F.try_divide(F.col("_rev"), F.nullif(F.sum("_rev").over(city), F.lit(0))))
+        ratio(F.col("_rev"), F.sum("_rev").over(city))
         .alias("city_share"))
 
 
@@ -146,9 +146,9 @@ def store_ratings(sales: DataFrame) -> DataFrame:
     """Ratings per store: as reported (missing counted 0) and over given ones."""
     rating = money(F.col("rating"))
     g = sales.groupBy("city", "branch").agg(
-        F.try_divide(F.sum(F.coalesce(rating, F.lit(0).cast("decimal(18,4)"))),
+        exact_quotient(F.sum(F.coalesce(rating, F.lit(0).cast("decimal(18,4)"))),
                      F.count(F.lit(1))).alias("_reported"),
-        F.try_divide(F.sum(rating), F.count(rating)).alias("_given"),
+        exact_quotient(F.sum(rating), F.count(rating)).alias("_given"),
         F.count(F.when(rating.isNull(), F.lit(1))).cast("bigint").alias("missing_ratings"))
     return g.select("city", "branch",
                     M.rounded(F.col("_reported")).alias("avg_rating_reported"),
@@ -181,7 +181,7 @@ def store_dayparts(view: DataFrame) -> DataFrame:
     for band, (lo, hi) in M.DAYPARTS.items():
         inside = in_hours(F.col("time"), lo, hi)
         aggs += [F.count(F.when(inside, F.lit(1))).cast("bigint").alias(f"{band}_count"),
-                 F.try_divide(F.sum(F.when(inside, total)), F.count(F.when(inside, total)))
+                 exact_quotient(F.sum(F.when(inside, total)), F.count(F.when(inside, total)))
                  .alias(f"_{band}")]
     g = view.groupBy("city", "branch").agg(*aggs)
     cols = ["city", "branch"]
@@ -235,8 +235,7 @@ def store_week_over_week(view: DataFrame) -> DataFrame:
         "city", "branch",
         M.rounded(F.col("_recent")).alias("recent_revenue"),
         M.rounded(F.col("_prior")).alias("prior_revenue"),
-        as_double(F.try_divide(F.col("_recent"), F.nullif(F.col("_prior"), zero)) - 1)
-        .alias("change_ratio"))
+        (ratio(F.col("_recent"), F.col("_prior")) - 1).alias("change_ratio"))
 
 
 def weekend_weekday_monthly(view: DataFrame) -> DataFrame:
@@ -245,10 +244,10 @@ def weekend_weekday_monthly(view: DataFrame) -> DataFrame:
     g = (view.where(F.col("date").isNotNull())
          .groupBy("city", "branch", month_start(F.col("date")).alias("month"))
          .agg(F.count(F.when(weekend, F.lit(1))).cast("bigint").alias("weekend_count"),
-              F.try_divide(F.sum(F.when(weekend, total)), F.count(F.when(weekend, total)))
+              exact_quotient(F.sum(F.when(weekend, total)), F.count(F.when(weekend, total)))
               .alias("_we"),
               F.count(F.when(~weekend, F.lit(1))).cast("bigint").alias("weekday_count"),
-              F.try_divide(F.sum(F.when(~weekend, total)), F.count(F.when(~weekend, total)))
+              exact_quotient(F.sum(F.when(~weekend, total)), F.count(F.when(~weekend, total)))
               .alias("_wd")))
     return g.select("city", "branch", "month", "weekend_count",
                     M.rounded(F.col("_we")).alias("weekend_avg_transaction"),

@@ -30,7 +30,7 @@ from tillstar.plans.sql_text import (
 )
 from tillstar.session import new_run_dir
 from tillstar.sources import warehouse as W
-from tillstar.sources.extracts import read_extract, read_franchise, read_pos
+from tillstar.sources.extracts import read_franchise, read_pos, read_table
 
 EXTRACTS = ["pos_transactions", "franchise_sales_extract", "branch_summaries",
             "store_line_counts"]
@@ -96,7 +96,7 @@ def grain_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction or aggregated grain of each raw extract, from its column names."""
     rows = []
     for table in EXTRACTS:
-        columns = read_extract(spark, folder, table).columns
+        columns = read_table(spark, folder, table).columns
         rows.append((table, Q.detect_grain(columns), len(columns)))
     return spark.createDataFrame(rows, "table_name string, grain string, column_count bigint")
 
@@ -233,7 +233,7 @@ def late_revenue_share(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
     Late revenue is what a report run on the landing day would have missed;
     a high share argues for a lateness allowance before closing a day.
     """
-    from tillstar.functions.money import money, round_half_up
+    from tillstar.functions.money import money, ratio, round_half_up
     dated = sales.where(F.col("date").isNotNull())
     lag = F.datediff(Q.utc_date(F.col("landed_at")), F.col("date"))
     total = F.coalesce(money(F.col("total")), F.lit(0).cast("decimal(18,4)"))
@@ -247,7 +247,7 @@ def late_revenue_share(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
         "city", "branch", "dated_lines", "late_lines",
         round_half_up(F.col("_rev")).alias("dated_revenue"),
         round_half_up(F.col("_late")).alias("late_revenue"),
-        F.try_divide(F.col("_late"), F.nullif(F.col("_rev"), F.lit(0))).cast("double")
+        ratio(F.col("_late"), F.col("_rev"))
         .alias("late_share"))
 
 

@@ -17,7 +17,7 @@ from tillstar.operators.star import (
 )
 from tillstar.operators.views import sales_view
 from tillstar.plans.sql_text import CLEAN_SQL, STAR_SQL_PREFIX
-from tillstar.sources.extracts import read_pos
+from tillstar.sources.extracts import read_pos, read_table
 
 
 def sales_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +44,7 @@ CLEAN_TRANSACTIONS_SQL = CLEAN_SQL
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Raw header to normalized column name, one row per column in table order."""
-    raw = read_pos(spark, folder)
-    rows = header_mapping(raw.columns)
+    rows = header_mapping(read_table(spark, folder, "pos_transactions").columns)
     return spark.createDataFrame(rows, "position bigint, raw_name string, column_name string")
 
 

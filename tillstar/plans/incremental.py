@@ -23,6 +23,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +59,11 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+def commit_order(entry: Row) -> tuple:
+    """Later commits last: a day that arrives out of order starts a new version."""
+    return entry["fact_version"], entry["landing_date"]
+
+
 def _sized(dim: DataFrame, rows: int) -> DataFrame:
     """Broadcast a dimension whose counted size is within the limit."""
     return F.broadcast(dim) if rows <= BROADCAST_ROW_LIMIT else dim
@@ -83,7 +89,9 @@ class IncrementalWarehouse:
     def _manifest(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self._p("_manifest"))
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def committed(self) -> list:
@@ -94,7 +102,7 @@ class IncrementalWarehouse:
         """
         if getattr(self, "_committed", None) is None:
             m = self._manifest()
-            self._committed = [] if m is None else m.orderBy("landing_date").collect()
+            self._committed = [] if m is None else sorted(m.collect(), key=commit_order)
         return list(self._committed)
 
     def _snapshot(self, table: str, day) -> DataFrame:
@@ -170,7 +178,7 @@ class IncrementalWarehouse:
                    for d in new_days]
         self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self._p("_manifest"))
-        self._committed = sorted(self.committed() + entries, key=lambda r: r["landing_date"])
+        self._committed = sorted(self.committed() + entries, key=commit_order)
 
     def _product_sums(self, sales: DataFrame) -> DataFrame:
         aggs = []
