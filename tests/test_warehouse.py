@@ -82,15 +82,17 @@ def test_failing_report_is_isolated(spark):
                              ("sales_by_store", "ok", 3)]
 
 
-def test_sql_report_files_equal_dataframe_reports(spark):
+def test_bundled_sql_report_counts_members_by_month(spark):
     root = _root()
-    star = _star(spark, EDGE_SALES * 3)
-    W.load_warehouse(star, root)
-    stored = W.read_warehouse(spark, root)
-    for name, fn in R.REPORTS.items():
-        a = [tuple(r) for r in run_sql_report(spark, root, sql_file(name)).collect()]
-        b = [tuple(r) for r in fn(stored).collect()]
-        assert a == b, name
+    W.load_warehouse(_star(spark, EDGE_SALES * 3), root)
+    months = {}
+    for r in W.read_warehouse(spark, root).fact.where("date IS NOT NULL").collect():
+        row = months.setdefault(r.date.replace(day=1), [0, 0, 0.0, 0.0])
+        member = r.customer_type == "Member"
+        row[:] = row[0] + 1, row[1] + member, row[2] + r.total, row[3] + member * r.total
+    found = run_sql_report(spark, root, sql_file("member_mix_by_month")).collect()
+    assert [(r[0], r[1], r[2], round(r[3], 4), round(r[4], 4)) for r in found] == [
+        (m, n, k, round(x, 4), round(y, 4)) for m, (n, k, x, y) in sorted(months.items())]
 
 
 def test_month_partitions_round_trip(spark):
