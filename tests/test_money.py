@@ -5,6 +5,7 @@ from tillstar.functions.money import exact_mean, exact_quotient, ratio, round_ha
 from tillstar.functions.parsing import parse_decimal, parse_quantity
 from tillstar.operators.clean import parse_sales
 from tillstar.operators.views import sales_view
+from tillstar.plans.audits import corrections_impact
 from tillstar.plans.reports import store_report
 
 
@@ -24,3 +25,11 @@ def test_values_out_of_range_only_affect_their_row(spark):
     assert [tuple(r) for r in found] == [(None, None), (3, 12.5)]
     raw = raw_frame(spark, [dict(quantity="99999999999999999999", total="1000000000000000"), dict(total="5.00")])
     assert store_report(sales_view(parse_sales(raw))).first().total_revenue == 5.0
+
+
+def test_a_resent_receipt_changes_its_first_day(spark):
+    rows = [dict(invoice_id="A-1", total="10.00", date="3/1/2024"), dict(invoice_id="A-2", total="7", date="3/1/2024")]
+    sent = raw_frame(spark, rows, source_file="pos/t.csv")
+    again = raw_frame(spark, [rows[0] | dict(total="12.505", date="3/2/2024")], source_file="pos/corrections_1.csv")
+    found = corrections_impact(parse_sales(sent.unionByName(again).unionByName(again))).collect()
+    assert [tuple(r)[1:] for r in found] == [(1, 10.0, 12.51, 2.51)] and str(found[0].date) == "2024-03-01"

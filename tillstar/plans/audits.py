@@ -70,6 +70,32 @@ def repeated_invoice_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.repeated_invoices(sales_rows(spark, folder))
 
 
+def corrections_impact(sales: DataFrame) -> DataFrame:
+    """Per sale day: re-sent receipts, and their revenue as first and last sent.
+
+    Versions of a receipt are its distinct file positions. Those in correction
+    files come after all others, as a late original can land after them.
+    """
+    from tillstar.functions.money import money, round_half_up
+    correction = F.col("source_file").rlike(r"(^|/)corrections_[^/]*$")
+    versions = sales.where(F.col("invoice_id").isNotNull()).groupBy(
+        "invoice_id", "source_file", "source_line").agg(
+            F.min(F.struct(correction.alias("corrected"), "landed_at", "source_file", "source_line", "date",
+                           F.coalesce(money(F.col("total")), F.lit(0)).alias("total"))).alias("v"))
+    receipts = versions.groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("first"), F.max("v").alias("last"))
+    first, last = F.sum("first.total"), F.sum("last.total")
+    return receipts.where((F.col("n") > 1) & F.col("first.date").isNotNull()).groupBy(
+        F.col("first.date").alias("date")).agg(
+            F.count(F.lit(1)).alias("resent_invoices"), round_half_up(first).alias("first_revenue"),
+            round_half_up(last).alias("latest_revenue"), round_half_up(last - first).alias("revenue_change"))
+
+
+def corrections_impact_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue change per sale day caused by receipts that were sent again."""
+    return corrections_impact(sales_rows(spark, folder))
+
+
 def late_rows_by_landing_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing day: lines dated more than 7 days before they landed."""
     return Q.late_arrivals(sales_rows(spark, folder))
@@ -154,6 +180,22 @@ def _delivery_sql(table):
 DUPLICATE_DELIVERY_AUDIT_SQL = (_delivery_sql("pos_transactions") + " UNION ALL "
                                 + _delivery_sql("franchise_sales_extract"))
 
+CORRECTIONS_IMPACT_BY_DAY_SQL = f"""
+WITH clean AS ({CLEAN_SQL}),
+versions AS (
+  SELECT DISTINCT invoice_id, date, CAST(coalesce(total, 0) AS DECIMAL(18,4)) AS total,
+    (starts_with(parse_filename(source_file), 'corrections_'), landed_at, source_file, source_line) AS place
+  FROM clean JOIN (SELECT DISTINCT source_file, source_line, landed_at FROM pos_transactions)
+    USING (source_file, source_line) WHERE invoice_id IS NOT NULL),
+receipts AS (
+  SELECT count(DISTINCT place) AS n, arg_min(total, place) AS first, arg_max(total, place) AS last, min(place) AS p, invoice_id
+  FROM versions GROUP BY invoice_id)
+SELECT v.date, count(*) AS resent_invoices, CAST(round(sum(r.first), 2) AS DOUBLE) AS first_revenue,
+  CAST(round(sum(r.last), 2) AS DOUBLE) AS latest_revenue,
+  CAST(round(sum(r.last) - sum(r.first), 2) AS DOUBLE) AS revenue_change
+FROM receipts r JOIN versions v ON v.invoice_id = r.invoice_id AND v.place = r.p
+WHERE r.n > 1 AND v.date IS NOT NULL GROUP BY v.date"""
+
 REPEATED_INVOICE_REPORT_SQL = f"""
 WITH clean AS ({CLEAN_SQL})
 SELECT invoice_id, count(DISTINCT (source_file, source_line)) AS positions,
