@@ -1,12 +1,20 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from rows import raw_frame
 
 from tillstar.operators.clean import parse_sales
 from tillstar.operators.star import build_star
-from tillstar.plans.incremental import IncrementalWarehouse, landing_day, landing_increments
+from tillstar.plans.incremental import (
+    IncrementalWarehouse,
+    landing_day,
+    read_landing,
+    stage_landings,
+    with_landing_day,
+)
+from tillstar.sources.warehouse import LoadRefused
 
 
 def _day(spark, day, records):
@@ -30,13 +38,14 @@ def test_each_day_equals_a_full_refresh(spark):
            .unionByName(_day(spark, d3, [dict(product_line="Toys", branch="D",
                                               date="3/1/2024")])))
     sales = parse_sales(raw)
-    wh = IncrementalWarehouse(spark, tempfile.mkdtemp(prefix="tillstar-inc-"))
-    incs = landing_increments(sales, "day")
-    assert incs == [[d1], [d2], [d3]]
-    for days in incs + [[d2]]:
-        wh.append(sales, days)
-        upto = max(r["landing_date"] for r in wh.committed())
-        landed = sales.where(landing_day(F.col("source_file"), F.col("landed_at")) <= upto)
+    root = tempfile.mkdtemp(prefix="tillstar-inc-")
+    days = stage_landings(sales, f"{root}/landed")
+    assert days == [d1, d2, d3]
+    wh = IncrementalWarehouse(spark, f"{root}/warehouse")
+    for day in days + [d2]:
+        wh.append(day, read_landing(spark, f"{root}/landed", day))
+        landed = sales.where(landing_day(F.col("source_file"), F.col("landed_at"))
+                             <= max(wh.landed))
         full = build_star(landed)
         got = wh.star()
         assert _same(full.dim_product, got.dim_product)
@@ -53,10 +62,24 @@ def test_days_may_arrive_out_of_order(spark):
         raw = part if raw is None else raw.unionByName(part)
     sales = parse_sales(raw)
     root = tempfile.mkdtemp(prefix="tillstar-inc-")
+    stage_landings(sales, f"{root}/landed")
     for n in range(1, 5):
-        IncrementalWarehouse(spark, root).append(sales, [days[n - 1]])
+        # A day committed before is given again and must change nothing.
+        for day in {days[0], days[n - 1]}:
+            IncrementalWarehouse(spark, root).append(day, read_landing(spark, f"{root}/landed", day))
         landed = sales.where(landing_day(F.col("source_file"), F.col("landed_at")).isin(days[:n]))
         full, got = build_star(landed), IncrementalWarehouse(spark, root).star()
         assert _same(full.dim_product, got.dim_product)
         assert _same(full.dim_store, got.dim_store)
         assert _same(full.fact, got.fact)
+
+
+def test_a_refused_day_changes_nothing(spark):
+    good, bad = dt.date(2024, 4, 1), dt.date(2024, 4, 2)
+    root = tempfile.mkdtemp(prefix="tillstar-inc-")
+    wh = IncrementalWarehouse(spark, root)
+    wh.append(good, with_landing_day(parse_sales(_day(spark, good, [dict(branch="A")]))))
+    with pytest.raises(LoadRefused, match="2024-04-02"):
+        wh.append(bad, with_landing_day(parse_sales(_day(spark, bad, [dict(branch=None)]))))
+    again = IncrementalWarehouse(spark, root)
+    assert again.landed == {good} and again.star().fact.count() == 1

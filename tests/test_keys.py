@@ -22,6 +22,26 @@ def test_sequence_ids_match_brute_force(spark):
     assert [(r[1], r[2]) for r in got_rows] == [(r[0], r[1]) for r in expect]
 
 
+def test_sequence_ids_do_not_depend_on_exchange_reuse(spark):
+    df = spark.range(200_000).selectExpr("string(id % 977) AS f", "id AS n")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ids = sequence_ids(df, ["f", "n"], "id", block_rows=500)
+        row = ids.selectExpr("count(DISTINCT id)", "min(id)", "max(id)").first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(row) == (200_000, 1, 200_000)
+
+
+def test_first_sequence_ids_equal_the_start_of_all(spark):
+    df = spark.range(500).selectExpr("IF(id % 7 = 0, NULL, string(id % 7)) AS f", "id AS n")
+    every = sequence_ids(df, ["f", "n"], "id", block_rows=20)
+    for n in (0, 1, 33, 600):
+        some = sequence_ids(df, ["f", "n"], "id", block_rows=20, first=n)
+        assert sorted(some.collect(), key=lambda r: r["id"]) == \
+            sorted(every.where(F.col("id") <= n).collect(), key=lambda r: r["id"])
+
+
 def test_first_seen_keys(spark):
     rows = [("x.csv", 5, "B", "N"), ("x.csv", 3, "A", "N"), ("w.csv", 9, "C", "S"),
             ("x.csv", 4, "B", "N"), ("x.csv", 3, "A", "N")]

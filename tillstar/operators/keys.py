@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.session import ensure_checkpoint_dir
+
 # Rows per numbering bucket of ``sequence_ids``: bounds the work of one window
 # partition even when a single source file holds a large share of all rows.
 DEFAULT_BLOCK_ROWS = 1 << 20
@@ -48,14 +50,16 @@ def prefix_offsets(counts: DataFrame, order: list[Column], size: str, out: str,
     A two-level prefix sum: rows are range-partitioned by ``order``, each range
     gets the total of the ranges before it from a table with one row per range,
     and the running sum inside a range is a window partitioned by range. No
-    step gathers the whole table into one task.
+    step gathers the whole table into one task. The ranged table is stored once,
+    since computing it again could draw other range bounds.
     """
     # Without an explicit count, ranges follow the session's shuffle partitions
     # and adaptive execution may merge neighbouring ones; merged ranges stay in
     # key order, so partition ids still order the ranges.
+    ensure_checkpoint_dir(counts.sparkSession)
     ranged = (counts.repartitionByRange(partitions, *order) if partitions
               else counts.repartitionByRange(*order)).withColumn(
-        "_range", F.spark_partition_id())
+        "_range", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("_range").agg(F.sum(size).alias("_range_rows"))
     before_range = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("_range", F.coalesce(F.sum("_range_rows").over(before_range),
@@ -69,7 +73,7 @@ def prefix_offsets(counts: DataFrame, order: list[Column], size: str, out: str,
 
 
 def sequence_ids(df: DataFrame, order: list[str], key: str,
-                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = DEFAULT_BLOCK_ROWS, first: int | None = None) -> DataFrame:
     """Add ``key`` = 1..n following ``order``; the last order column is integral.
 
     Rows are cut into buckets of the leading order columns plus a block of the
@@ -80,6 +84,9 @@ def sequence_ids(df: DataFrame, order: list[str], key: str,
     shuffled once for both the window and the join. NULLs in order columns sort first. Rows
     equal in every order column take consecutive numbers in an unspecified
     order.
+
+    With ``first``, only the rows numbered 1 to ``first`` are returned, and only
+    the buckets that hold them (at most ``first``) are shuffled.
     """
     last = order[-1]
     lead = order[:-1]
@@ -100,7 +107,12 @@ def sequence_ids(df: DataFrame, order: list[str], key: str,
     sort_keys.append(F.col("_block").asc())
     offsets = prefix_offsets(counts, sort_keys, "_rows", "_offset")
     inner = Window.partitionBy(*bucket_cols).orderBy(F.col(last).asc_nulls_first())
-    numbered = blocked.withColumn("_rank", F.row_number().over(inner))
-    joined = numbered.join(offsets, bucket_cols, "inner")
+    rank = F.row_number().over(inner)
+    if first is None:
+        joined = blocked.withColumn("_rank", rank).join(offsets, bucket_cols)
+    else:
+        leading = F.broadcast(offsets.where(F.col("_offset") < first))
+        joined = (blocked.join(leading, bucket_cols).withColumn("_rank", rank)
+                  .where(F.col("_offset") + F.col("_rank") <= first))
     return (joined.withColumn(key, (F.col("_offset") + F.col("_rank")).cast("bigint"))
             .drop(*bucket_cols, "_offset", "_rank"))

@@ -149,13 +149,13 @@ def dimension_groups(sales: DataFrame, order: list[str] = INPUT_ORDER) -> DataFr
 
 
 # grouping_id of each grouping set over (product_line, branch, city).
-_PRODUCT_SET = 3
-_STORE_SET = 4
+PRODUCT_SET = 3
+STORE_SET = 4
 
 
 def product_keys(groups: DataFrame) -> DataFrame:
     """``dim_product`` from the grouped table: exact means, half-even, sorted keys."""
-    lines = groups.where((F.col("_gid") == _PRODUCT_SET) & F.col("product_line").isNotNull())
+    lines = groups.where((F.col("_gid") == PRODUCT_SET) & F.col("product_line").isNotNull())
     return products_from_sums(lines)
 
 
@@ -170,7 +170,7 @@ def products_from_sums(lines: DataFrame) -> DataFrame:
 
 def store_keys(groups: DataFrame) -> DataFrame:
     """``dim_store`` from the grouped table, keyed by first input position."""
-    stores = groups.where(F.col("_gid") == _STORE_SET)
+    stores = groups.where(F.col("_gid") == STORE_SET)
     w = Window.orderBy(F.col("_first").asc_nulls_first(), F.col("branch").asc_nulls_first(),
                        F.col("city").asc_nulls_first())
     return stores.select(F.row_number().over(w).cast("bigint").alias("store_id"),

@@ -4,14 +4,17 @@ the star schema. Each takes ``(spark, folder)`` and returns a DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.functions.headers import header_mapping
 from tillstar.operators import clean as clean_ops
+from tillstar.operators.keys import sequence_ids
 from tillstar.operators.star import (
     FACT_COLUMNS,
+    INPUT_ORDER,
     Star,
+    build_dimensions,
     build_star,
+    keyed_sales,
     product_dimension,
     store_dimension,
 )
@@ -75,11 +78,14 @@ FACT_SALES_SQL = STAR_SQL_PREFIX + "SELECT * FROM fact"
 def fact_first_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first ``n`` sales of the fact in key order.
 
-    ``sales_id`` is dense from 1, so the preview is a filter that Spark can
-    push below the numbering's final projection, followed by a small sort.
+    Only the blocks of the input that hold these sales are numbered and joined;
+    the dimensions still come from all lines.
     """
-    fact = fact_sales_build(spark, folder)
-    return fact.where(F.col("sales_id") <= n).orderBy("sales_id").select(*FACT_COLUMNS)
+    sales = sales_rows(spark, folder)
+    dim_product, dim_store = build_dimensions(sales)
+    rows = keyed_sales(sequence_ids(sales, INPUT_ORDER, "sales_id", first=n),
+                       dim_product, dim_store, keep=("sales_id",))
+    return rows.orderBy("sales_id").select(*FACT_COLUMNS)
 
 
 FACT_FIRST_ROWS_SQL = STAR_SQL_PREFIX + "SELECT * FROM fact WHERE sales_id <= 10 ORDER BY sales_id"

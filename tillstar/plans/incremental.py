@@ -1,72 +1,86 @@
-"""Incremental warehouse refresh as landing days arrive.
-
-After every committed increment the warehouse equals a full refresh over all
-lines landed so far, while only the new lines are parsed and keyed:
-
-* product means are kept as exact running sums and counts per product line,
-  so the dimension is recomputed from a small state table;
-* stores and sales ids continue after the last committed input position
-  (landing folders sort in landing order); should new lines sort before
-  committed ones, the affected state is rebuilt from everything landed;
-* when a new product line shifts existing product keys, the fact is rewritten
-  into a new version with remapped keys; otherwise an increment's lines are
-  added as their own partition (``landing_batch``) with dynamic partition
-  overwrite, so an increment that is redone replaces itself instead of
-  doubling;
-* manifest rows (one per landing day) are appended last: they are the commit
-  point, so leftovers of a stopped increment are ignored and overwritten on
-  rerun.
+"""Incremental warehouse refresh, one landing day at a time.
+
+After every committed day the warehouse equals a full refresh over all lines
+landed so far, whatever order the days arrive in, while only the new day's
+lines are read:
+
+* sales are stored once, under their landing day, with the names of their
+  product line and store and their rank inside a block of their source file;
+* a snapshot per commit holds what the keys follow from: exact sums per product
+  line, the first position of each store and the number of lines per block. A
+  new day is merged into it, so dimensions may shift without a stored sale
+  being rewritten;
+* reading attaches the keys: the snapshot gives the dimensions, and each
+  block's offset plus the rank gives the dense ``sales_id``.
+
+The snapshot is a single file written last, so it is the commit point. Sales of
+a stopped increment are ignored until the day is redone, which replaces them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.functions.money import money
-from tillstar.operators.clean import parse_sales
-from tillstar.operators.keys import sequence_ids
+from tillstar.operators.clean import CLEAN_SCHEMA, parse_sales
+from tillstar.operators.keys import DEFAULT_BLOCK_ROWS, prefix_offsets
 from tillstar.operators.quality import utc_date
 from tillstar.operators.star import (
-    BROADCAST_ROW_LIMIT,
     FACT_COLUMNS,
     INPUT_ORDER,
+    PRODUCT_SET,
+    STORE_SET,
     Star,
+    checked_broadcast,
     keyed_sales,
-    products_from_sums,
+    materialize,
+    product_keys,
+    store_keys,
 )
+from tillstar.session import new_run_dir
 from tillstar.sources.extracts import read_pos
+from tillstar.sources.warehouse import LoadRefused
 
 LANDING_DAY = r"landed=([0-9]{4}-[0-9]{2}-[0-9]{2})"
+BLOCK = f"coalesce(floor(source_line / {DEFAULT_BLOCK_ROWS}), -1) AS block"
+REFUSED = "warehouse load refused"
 MEASURES = ["unit_price", "cogs", "gross_margin_percentage"]
 
-
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("landing_date", T.DateType()),
-    T.StructField("landing_batch", T.DateType()),
-    T.StructField("fact_version", T.IntegerType()),
-    T.StructField("fact_rows", T.LongType()),
-    T.StructField("max_file", T.StringType()),
-    T.StructField("max_line", T.LongType()),
-    T.StructField("max_store_id", T.LongType()),
-    T.StructField("store_count", T.LongType()),
-    T.StructField("product_count", T.LongType()),
-])
-
-
-def commit_order(entry: Row) -> tuple:
-    """Later commits last: a day that arrives out of order starts a new version."""
-    return entry["fact_version"], entry["landing_date"]
-
-
-def _sized(dim: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a dimension whose counted size is within the limit."""
-    return F.broadcast(dim) if rows <= BROADCAST_ROW_LIMIT else dim
+# Snapshot rows by ``_gid``: a product line, a store (name and city) or a block
+# of a source file.
+BLOCK_SET = 5
+SNAPSHOT_KEYS = ["_gid", "name", "city", "block"]
+SNAPSHOT_SCHEMA = (
+    "_gid long, name string, city string, block long, "
+    "_first struct<source_file: string, source_line: long>, "
+    + "".join(f"_{c}_sum decimal(38,4), _{c}_n long, " for c in MEASURES)
+    + "lines long, landed_from date, landed_to date")
+# The three snapshot rows to which one sale adds.
+SALE_ROWS = [
+    f"""stack(3, {PRODUCT_SET}L, product_line, NULL, NULL, {STORE_SET}L, branch, city, NULL,
+              {BLOCK_SET}L, source_file, NULL, block) AS (_gid, name, city, block)""",
+    "struct(source_file, source_line) AS _first",
+    *[e for c in MEASURES for e in (f"CAST(CAST({c} AS DECIMAL(18,4)) AS DECIMAL(38,4)) AS _{c}_sum",
+                                    f"CAST({c} IS NOT NULL AS LONG) AS _{c}_n")],
+    "1L AS lines", "landing_date AS landed_from", "landing_date AS landed_to"]
+MERGED_ROWS = ["min(_first) AS _first",
+               *[e for c in MEASURES for e in (f"CAST(sum(_{c}_sum) AS DECIMAL(38,4)) AS _{c}_sum",
+                                               f"sum(_{c}_n) AS _{c}_n")],
+               "sum(lines) AS lines", "min(landed_from) AS landed_from", "max(landed_to) AS landed_to"]
+# Stops the write of a snapshot in which a row breaks a rule.
+CHECKED_GID = f"""CASE WHEN CASE _gid
+    WHEN {PRODUCT_SET} THEN name IS NOT NULL AND {" * ".join(f"_{c}_n" for c in MEASURES)} = 0
+    WHEN {STORE_SET} THEN name IS NULL OR city IS NULL
+    ELSE landed_from != landed_to END
+  THEN CAST(raise_error('{REFUSED}') AS LONG) ELSE _gid END AS _gid"""
+LANDED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("landing_date", T.DateType())])
+SALES_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("block", T.LongType()),
+                             T.StructField("rank", T.IntegerType())])
 
 
 def landing_day(source_file: Column, landed_at: Column) -> Column:
@@ -75,223 +89,99 @@ def landing_day(source_file: Column, landed_at: Column) -> Column:
     return F.coalesce(named, utc_date(landed_at))
 
 
+def with_landing_day(sales: DataFrame) -> DataFrame:
+    """Typed sales with their ``landing_date``."""
+    return sales.withColumn("landing_date", landing_day(F.col("source_file"), F.col("landed_at"))) \
+        .select(*LANDED_SCHEMA.fieldNames())
+
+
 class IncrementalWarehouse:
-    """A warehouse folder refreshed one increment of landing days at a time."""
+    """A warehouse folder refreshed one landing day at a time by a single writer."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.commit = self._last_commit()
+        self.landed = {r[0] for r in self._snapshot().where(F.col("_gid") == BLOCK_SET)
+                       .select("landed_from").distinct().collect()}
 
-    # Layout ------------------------------------------------------------
-    def _p(self, *parts) -> str:
-        return "/".join([self.root, *parts])
-
-    def _manifest(self) -> DataFrame | None:
+    def _last_commit(self) -> int:
         try:
-            return self.spark.read.parquet(self._p("_manifest"))
+            return self.spark.read.parquet(f"{self.root}/snapshots").agg(F.max("commit")).first()[0]
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
+            return 0
 
-    def committed(self) -> list:
-        """Committed landing days with their state (a few fields per day).
+    def _snapshot(self) -> DataFrame:
+        if not self.commit:
+            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
+        return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(
+            f"{self.root}/snapshots/commit={self.commit}")
 
-        Read from the manifest once, then kept up to date as increments are
-        committed by this object.
-        """
-        if getattr(self, "_committed", None) is None:
-            m = self._manifest()
-            self._committed = [] if m is None else sorted(m.collect(), key=commit_order)
-        return list(self._committed)
-
-    def _snapshot(self, table: str, day) -> DataFrame:
-        return (self.spark.read.parquet(self._p(table, f"landing_date={day.isoformat()}"))
-                .drop("landing_date"))
+    def append(self, day: dt.date, lines: DataFrame) -> None:
+        """Commit the typed sales that landed on ``day``; a committed day is left as it is.
 
-    def _write_snapshot(self, df: DataFrame, table: str, day) -> DataFrame:
-        path = self._p(table, f"landing_date={day.isoformat()}")
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        ``lines`` carry that day as ``landing_date`` (see :func:`with_landing_day`).
 
-    def _fact_path(self, version: int) -> str:
-        return self._p(f"fact_sales_v{version}")
-
-    # Reading -----------------------------------------------------------
-    def star(self) -> Star:
-        """The warehouse as of the last committed day."""
-        rows = self.committed()
-        if not rows:
-            raise RuntimeError("no landing day has been committed yet")
-        last = rows[-1]
-        batches = sorted({r["landing_batch"] for r in rows})
-        fact = (self.spark.read.parquet(self._fact_path(last["fact_version"]))
-                .where(F.col("landing_batch").isin(batches)).select(*FACT_COLUMNS))
-        return Star(self._snapshot("dim_product", last["landing_date"]),
-                    self._snapshot("dim_store", last["landing_date"]), fact)
-
-    # Refreshing --------------------------------------------------------
-    def append(self, sales: DataFrame, days: list) -> None:
-        """Load the lines of ``sales`` that landed on ``days`` (one increment).
-
-        ``sales`` are typed rows carrying ``landed_at``; days already
-        committed are skipped, so repeating an increment changes nothing.
+        Raises :class:`~tillstar.sources.warehouse.LoadRefused`, and changes
+        nothing, if a dimension would get a NULL or if lines of one file block
+        landed on different days, which would repeat a ``sales_id``.
         """
-        rows = self.committed()
-        done = {r["landing_date"] for r in rows}
-        new_days = sorted(d for d in set(days) if d not in done)
-        if not new_days:
+        if day in self.landed:
             return
-        day_col = landing_day(F.col("source_file"), F.col("landed_at"))
-        dated = sales.withColumn("landing_date", day_col)
-        # The increment's lines (one landing day or a few) are read by several
-        # steps below; keep them for the duration of the increment.
-        batch = (dated.where(F.col("landing_date").isin(new_days))
-                 .withColumn("landing_batch", F.lit(new_days[0]))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+        blocked = lines.selectExpr("*", BLOCK)
+        rank = F.expr("row_number() OVER (PARTITION BY source_file, block ORDER BY source_line)")
+        blocked.select(*SALES_SCHEMA.fieldNames()[:-1], rank.alias("rank")).write.mode(
+            "overwrite").parquet(f"{self.root}/sales/landing_date={day}")
+        merged = self._snapshot().unionAll(blocked.selectExpr(*SALE_ROWS)).groupBy(
+            *SNAPSHOT_KEYS).agg(*map(F.expr, MERGED_ROWS))
         try:
-            self._load_increment(dated, batch, rows, done, new_days)
-        finally:
-            batch.unpersist()
-
-    def _load_increment(self, dated, batch, rows, done, new_days) -> None:
-        last_day = new_days[-1]
-        prev = rows[-1] if rows else None
-
-        bounds = batch.agg(F.count(F.lit(1)).alias("n"),
-                           F.min(F.struct(*INPUT_ORDER)).alias("lo"),
-                           F.max(F.struct(*INPUT_ORDER)).alias("hi")).first()
-        in_order = prev is not None and (
-            bounds["lo"] is None
-            or (bounds["lo"]["source_file"], bounds["lo"]["source_line"])
-            > (prev["max_file"], prev["max_line"]))
-        if in_order and new_days[0] > prev["landing_date"]:
-            self._append_in_order(batch, bounds, prev, last_day)
-        else:
-            landed = (dated.where(F.col("landing_date").isin(sorted(done | set(new_days))))
-                      .withColumn("landing_batch", F.lit(new_days[0])))
-            self._rebuild(landed, prev, last_day)
-        entries = [Row(landing_date=d, landing_batch=new_days[0], fact_version=self._version,
-                       fact_rows=self._rows, max_file=self._max[0], max_line=self._max[1],
-                       max_store_id=self._stores[0], store_count=self._stores[1],
-                       product_count=self._products)
-                   for d in new_days]
-        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self._p("_manifest"))
-        self._committed = sorted(self.committed() + entries, key=commit_order)
-
-    def _product_sums(self, sales: DataFrame) -> DataFrame:
-        aggs = []
-        for c in MEASURES:
-            aggs += [F.sum(money(F.col(c))).alias(f"_{c}_sum"),
-                     F.count(F.col(c)).alias(f"_{c}_n")]
-        return sales.where(F.col("product_line").isNotNull()).groupBy("product_line").agg(*aggs)
-
-    def _dim_product(self, totals: DataFrame) -> DataFrame:
-        return products_from_sums(totals)
-
-    def _write_fact(self, rows: DataFrame, version: int) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("landing_batch").parquet(self._fact_path(version)))
-
-    def _append_in_order(self, batch, bounds, prev, last_day) -> None:
-        prev_day = prev["landing_date"]
-        old_totals = self._snapshot("_product_totals", prev_day)
-        totals = (old_totals.unionByName(self._product_sums(batch))
-                  .groupBy("product_line")
-                  .agg(*[F.sum(c).alias(c) for c in old_totals.columns if c != "product_line"]))
-        totals = self._write_snapshot(totals, "_product_totals", last_day)
-        old_products = self._snapshot("dim_product", prev_day)
-        dim_product = self._write_snapshot(self._dim_product(totals), "dim_product", last_day)
-
-        old_stores = self._snapshot("dim_store", prev_day)
-        firsts = batch.groupBy("branch", "city").agg(
-            F.min(F.struct(*INPUT_ORDER)).alias("_first"))
-        fresh = firsts.join(old_stores, [firsts["branch"].eqNullSafe(old_stores["branch"]),
-                                         firsts["city"].eqNullSafe(old_stores["city"])],
-                            "left_anti")
-        base = prev["max_store_id"]
-        order = Window.orderBy("_first", "branch", "city")
-        new_stores = fresh.select(
-            (F.lit(base) + F.row_number().over(order)).cast("bigint").alias("store_id"),
-            "branch", "city")
-        dim_store = self._write_snapshot(old_stores.unionByName(new_stores), "dim_store",
-                                         last_day)
-        added = dim_store.where(F.col("store_id") > base).count()
-        self._stores = (base + added, prev["store_count"] + added)
-
-        # One pass over the small dimension: its size, and whether any
-        # existing product line changed key.
-        stats = (dim_product.join(old_products.select("product_line",
-                                                      F.col("product_id").alias("_old")),
-                                  "product_line", "left")
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.count(F.when(F.col("_old") != F.col("product_id"), F.lit(1)))
-                      .alias("moved")).first())
-        self._products = stats["n"]
-        shifted = stats["moved"] > 0
-        version = prev["fact_version"]
-        if shifted:
-            remap = (old_products.select("product_id", "product_line")
-                     .join(dim_product.select(F.col("product_id").alias("_new"), "product_line"),
-                           "product_line").select("product_id", "_new"))
-            done_batches = sorted({r["landing_batch"] for r in self.committed()})
-            old_fact = (self.spark.read.parquet(self._fact_path(version))
-                        .where(F.col("landing_batch").isin(done_batches)))
-            moved = (old_fact.join(_sized(remap, self._products), "product_id", "left")
-                     .withColumn("product_id", F.coalesce(F.col("_new"), F.col("product_id")))
-                     .select(*FACT_COLUMNS, "landing_batch"))
-            version += 1
-            self._write_fact(moved, version)
-
-        keyed = keyed_sales(batch, _sized(dim_product, self._products),
-                            _sized(dim_store, self._stores[1]),
-                            keep=tuple(INPUT_ORDER) + ("landing_batch",))
-        numbered = sequence_ids(keyed, INPUT_ORDER, "_seq")
-        rows = numbered.withColumn("sales_id", (F.col("_seq") + F.lit(prev["fact_rows"]))
-                                   .cast("bigint")).select(*FACT_COLUMNS, "landing_batch")
-        self._write_fact(rows, version)
-        self._version = version
-        self._rows = prev["fact_rows"] + bounds["n"]
-        hi = bounds["hi"]
-        self._max = ((hi["source_file"], hi["source_line"]) if hi is not None
-                     else (prev["max_file"], prev["max_line"]))
-
-    def _rebuild(self, landed: DataFrame, prev, last_day) -> None:
-        from tillstar.operators.star import build_star
-        totals = self._write_snapshot(self._product_sums(landed), "_product_totals", last_day)
-        star = build_star(landed, order=INPUT_ORDER)
-        self._write_snapshot(self._dim_product(totals), "dim_product", last_day)
-        self._write_snapshot(star.dim_store, "dim_store", last_day)
-        version = (prev["fact_version"] + 1) if prev is not None else 1
-        keyed = keyed_sales(landed, star.dim_product, star.dim_store,
-                            keep=tuple(INPUT_ORDER) + ("landing_batch",))
-        rows = sequence_ids(keyed, INPUT_ORDER, "sales_id").select(*FACT_COLUMNS, "landing_batch")
-        self._write_fact(rows, version)
-        stats = landed.agg(F.count(F.lit(1)).alias("n"),
-                           F.max(F.struct(*INPUT_ORDER)).alias("hi")).first()
-        n_stores = star.dim_store.count()
-        self._stores = (n_stores, n_stores)
-        self._products = star.dim_product.count()
-        self._version = version
-        self._rows = stats["n"]
-        self._max = (stats["hi"]["source_file"], stats["hi"]["source_line"])
-
-
-def landing_increments(sales: DataFrame, per: str = "day") -> list[list]:
-    """Landing days grouped into increments (``day`` or ``month``), in order.
-
-    Only the distinct landing days reach the driver: one date per day.
+            merged.selectExpr(CHECKED_GID, "* EXCEPT (_gid)").coalesce(1).write.mode(
+                "overwrite").parquet(f"{self.root}/snapshots/commit={self.commit + 1}")
+        except PySparkException as error:
+            if REFUSED in str(error):
+                raise LoadRefused(f"{REFUSED}: landing day {day}") from error
+            raise
+        self.commit += 1
+        self.landed.add(day)
+
+    def star(self) -> Star:
+        """The warehouse as of the last commit."""
+        snapshot = self._snapshot()
+        dim_product = checked_broadcast(materialize(
+            product_keys(snapshot.withColumnRenamed("name", "product_line"))))
+        dim_store = checked_broadcast(materialize(
+            store_keys(snapshot.withColumnRenamed("name", "branch"))))
+        blocks = materialize(snapshot.where(F.col("_gid") == BLOCK_SET).select(
+            F.col("name").alias("file"), F.col("block").alias("_block"), "lines"))
+        offsets = checked_broadcast(materialize(prefix_offsets(
+            blocks, [F.col("file").asc_nulls_first(), F.col("_block").asc()], "lines", "offset")))
+        sales = (self.spark.read.schema(T.StructType([*SALES_SCHEMA.fields, T.StructField(
+                    "landing_date", T.DateType())])).parquet(f"{self.root}/sales")
+                 .where(F.col("landing_date").isin(sorted(self.landed))))
+        numbered = sales.join(offsets, F.col("source_file").eqNullSafe(F.col("file"))
+                              & (F.col("block") == F.col("_block"))).withColumn(
+            "sales_id", (F.col("offset") + F.col("rank")).cast("long"))
+        fact = keyed_sales(numbered, dim_product, dim_store, keep=("sales_id",))
+        return Star(dim_product, dim_store, fact.select(*FACT_COLUMNS))
+
+
+def stage_landings(sales: DataFrame, path: str) -> list[dt.date]:
+    """Store typed sales by landing day, so that an increment reads only its day.
+
+    Returns the days in order: one date per day reaches the driver.
     """
-    days = [r[0] for r in sales.select(
-        landing_day(F.col("source_file"), F.col("landed_at")).alias("d"))
-        .distinct().orderBy("d").collect()]
-    if per == "day":
-        return [[d] for d in days]
-    groups: dict = {}
-    for d in days:
-        groups.setdefault((d.year, d.month), []).append(d)
-    return [groups[k] for k in sorted(groups)]
+    (with_landing_day(sales).hint("rebalance", "landing_date")
+     .write.partitionBy("landing_date").parquet(path))
+    stored = sales.sparkSession.read.parquet(path)
+    return [r[0] for r in stored.select("landing_date").distinct().orderBy("landing_date").collect()]
+
+
+def read_landing(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
+    """The staged sales of one landing day."""
+    return spark.read.schema(LANDED_SCHEMA).option("basePath", path).parquet(
+        f"{path}/landing_date={day}")
 
 
 def incremental_table_counts(wh: IncrementalWarehouse) -> DataFrame:
@@ -306,13 +196,12 @@ def incremental_table_counts(wh: IncrementalWarehouse) -> DataFrame:
 
 
 def incremental_append_by_landing_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the till export landing month by landing month, then report the tables.
+    """Load the till export landing day by landing day, then report the tables.
 
-    Each increment is committed on its own; the result equals a full refresh.
+    Each day is committed on its own; the result equals a full refresh.
     """
-    from tillstar.session import new_run_dir
-    sales = parse_sales(read_pos(spark, folder))
-    wh = IncrementalWarehouse(spark, new_run_dir(spark, "incremental"))
-    for days in landing_increments(sales, per="month"):
-        wh.append(sales, days)
+    root = new_run_dir(spark, "incremental")
+    wh = IncrementalWarehouse(spark, f"{root}/warehouse")
+    for day in stage_landings(parse_sales(read_pos(spark, folder)), f"{root}/landed"):
+        wh.append(day, read_landing(spark, f"{root}/landed", day))
     return incremental_table_counts(wh)
