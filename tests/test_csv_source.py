@@ -1,11 +1,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillstar.operators.clean import parse_sales
 from tillstar.operators.star import build_star
-from tillstar.sources.csv_extracts import CSV_ORDER, read_csv_extract
+from tillstar.plans.loading import csv_extract_to_reports
+from tillstar.sources.csv_extracts import read_csv_extract
 
 # Made-up till lines for the test.
 CSV = """Invoice ID,Branch,City,Customer type,Gender,Product line,Unit price,Quantity, Tax 5% ,Total,Date,Time,Payment,cogs,gross margin percentage,gross income,Rating
@@ -24,15 +26,41 @@ def test_csv_extract_to_star(spark):
         fh.write("not a sales file\n")
     raw = read_csv_extract(spark, folder)
     assert "tax_5" in raw.columns and "invoice_id" in raw.columns
-    sales = parse_sales(raw, extra=tuple(CSV_ORDER[1:]))
+    sales = parse_sales(raw)
     rows = {r["invoice_id"]: r for r in sales.collect()}
     assert rows["I-1"]["city"] == "Port, North" and rows["I-1"]["time"] == "13:08:00"
     assert rows["I-2"]["quantity"] is None and rows["I-2"]["time"] == "09:05:30"
     assert rows["I-3"]["quantity"] == 3 and rows["I-3"]["date"] is None
     assert rows["I-4"]["product_line"] is None and rows["I-4"]["rating"] is None
-    star = build_star(sales, order=CSV_ORDER)
+    star = build_star(sales)
     assert [tuple(r) for r in star.dim_store.orderBy("store_id").collect()] == [
         (1, "B", "Port, North"), (2, "A", "Southvale"), (3, "C", "Westby")]
     fact = star.fact.orderBy("sales_id").select("sales_id", "invoice_id", "product_id").collect()
     assert [(r[0], r[1]) for r in fact] == [(1, "I-1"), (2, "I-2"), (3, "I-3"), (4, "I-4")]
     assert star.fact.where(F.col("product_id") == 0).count() == 1
+
+
+def test_csv_extract_runs_through_to_the_reports(spark):
+    folder = tempfile.mkdtemp(prefix="tillstar-csv-")
+    header, *lines = CSV.splitlines()
+    # The second file comes after the first one, whichever is larger.
+    for name, part in (("a.csv", lines[:1]), ("b.csv", [*lines[1:], lines[1].replace(
+            "Southvale", '"South\nvale"')])):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join([header, *part]) + "\n")
+    root = tempfile.mkdtemp(prefix="tillstar-csv-")
+    rows = csv_extract_to_reports(spark, folder, root).orderBy("store_id").collect()
+    assert [(r["store_id"], r["branch"], r["city"], r["transaction_count"]) for r in rows] == [
+        (1, "B", "Port, North", 2), (2, "A", "Southvale", 1), (3, "C", "Westby", 1),
+        (4, "A", "South\nvale", 1)]
+    assert len(os.listdir(f"{root}/reports")) == 3
+
+
+def test_csv_extract_without_a_required_column_is_refused(spark):
+    folder = tempfile.mkdtemp(prefix="tillstar-csv-")
+    with open(os.path.join(folder, "sales.csv"), "w", encoding="utf-8") as fh:
+        fh.write(CSV.replace("cogs,gross", "cost,gross"))
+    root = tempfile.mkdtemp(prefix="tillstar-csv-")
+    with pytest.raises(ValueError, match="cogs"):
+        csv_extract_to_reports(spark, folder, root)
+    assert os.listdir(root) == []
