@@ -85,9 +85,11 @@ def window_rows(docs: DataFrame, min_words: int, shingle_words: int, functions:
         names = ("doc_id", "version", "centre", "before", "after")
         source = pa.StructArray.from_arrays(
             [pa.array(x[first], t) for x, t in zip(place, types)], names, mask=pa.array(~later))
-        return pa.RecordBatch.from_arrays(
+        linked_rows = pa.RecordBatch.from_arrays(
             [pa.array(np.where(later, spread, key)),
              *[pa.array(x, t) for x, t in zip(place, types)], source], ["key", *names, "source"])
+        # Neighbours from one text share most of their bytes, which the shuffle compresses away.
+        return linked_rows.take(pa.array(np.lexsort((place[2], place[1], place[0]))))
 
     return docs.mapInArrow(run, f"key long, {WINDOW}, source struct<{WINDOW}>")
 
