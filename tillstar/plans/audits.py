@@ -96,6 +96,51 @@ def corrections_impact_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return corrections_impact(sales_rows(spark, folder))
 
 
+# Each amount, as 100 times what the other values of its line make of it.
+EXPECTED_CENTS = {
+    "cogs": "unit_price * quantity * 100",
+    "tax_5": "cogs * 5",
+    "total": "(cogs + tax_5) * 100",
+    "gross_income": "cogs * gross_margin_percentage",
+}
+
+
+def contradicting_amounts(sales: DataFrame) -> DataFrame:
+    """Amounts that differ by more than 0.01 from what their line's other values give.
+
+    One row per file position and amount; a check with a NULL among its values
+    is skipped. Compared as decimals, so binary rounding plays no part.
+    """
+    exact = sales.select("source_file", "source_line", F.col("quantity").try_cast("decimal(12,0)").alias("quantity"), *[
+        F.col(c).try_cast("decimal(17,6)").alias(c) for c in (
+            "unit_price", "cogs", "tax_5", "total", "gross_margin_percentage", "gross_income")])
+    checks = ", ".join(f"'{c}', {c}, CAST({e} AS DECIMAL(38,12))" for c, e in EXPECTED_CENTS.items())
+    return (exact.selectExpr("source_file", "source_line",
+                             f"stack({len(EXPECTED_CENTS)}, {checks}) AS (column_name, found, cents)")
+            .where("abs(found * 100 - cents) > 1")
+            .selectExpr("source_file", "source_line", "column_name", "CAST(found AS DOUBLE) AS found",
+                        "CAST(cents / 100 AS DOUBLE) AS expected").distinct())
+
+
+def sale_amount_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Till lines whose price, quantity, tax, total and income contradict each other."""
+    return contradicting_amounts(sales_rows(spark, folder))
+
+
+SALE_AMOUNT_CHECK_SQL = f"""
+WITH t AS (SELECT source_file, source_line, CAST(quantity AS DECIMAL(12,0)) AS q,
+  CAST(unit_price AS DECIMAL(12,4)) AS p, CAST(cogs AS DECIMAL(12,4)) AS c,
+  CAST(tax_5 AS DECIMAL(12,4)) AS x, CAST(total AS DECIMAL(12,4)) AS t,
+  CAST(gross_margin_percentage AS DECIMAL(12,6)) AS m, CAST(gross_income AS DECIMAL(12,4)) AS g
+  FROM ({CLEAN_SQL})),
+u AS (SELECT source_file, source_line, 'cogs' AS column_name, c AS found, p * q AS expected FROM t
+  UNION ALL SELECT source_file, source_line, 'tax_5', x, c * 0.05 FROM t
+  UNION ALL SELECT source_file, source_line, 'total', t, c + x FROM t
+  UNION ALL SELECT source_file, source_line, 'gross_income', g, c * m * 0.01 FROM t)
+SELECT DISTINCT source_file, source_line, column_name, CAST(found AS DOUBLE) AS found,
+  CAST(expected AS DOUBLE) AS expected FROM u WHERE abs(found - expected) > 0.01"""
+
+
 def late_rows_by_landing_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing day: lines dated more than 7 days before they landed."""
     return Q.late_arrivals(sales_rows(spark, folder))
