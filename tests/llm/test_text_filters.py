@@ -40,6 +40,17 @@ def test_leaks_with_changed_words(spark):
     assert contamination.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_behind_nested_common_phrases(spark):
+    phrase = "which of the following is"
+    leak, inner, outer = ([f"{c}{i}" for i in range(n)] for c, n in (("q", 20), ("a", 7), ("b", 4)))
+    bench = spark.createDataFrame([(1, " ".join(leak)), (2, f"of the following {' '.join(inner)}"),
+                                   (3, f"{' '.join(outer)} {phrase}")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{phrase} " * 40 + " ".join(leak + outer) + f" {phrase}")],
+                                 "doc_id long, text string")
+    found = contamination.benchmark_matches(docs, bench).collect()
+    assert {(r.item_id, r.start, r.end, r.distance) for r in found} == {(1, 200, 220, 0), (3, 220, 229, 0)}
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), ("a.org", "/x/y", "allow"),
                                    ("b.com", "", "block"), (None, "/", "block")],

@@ -8,8 +8,10 @@ Myers' bit-parallel edit distance decides them.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -106,16 +108,21 @@ def _search(items: list[tuple[int, list[str]]], error_rate: float, min_words: in
 
     def matches(text: str, built: ahocorasick.Automaton) -> dict[int, tuple[int, int, int]]:
         found = plain_words(text)
-        line, seen, at = f" {' '.join(found)} ", 0, 0
-        windows: dict[int, list[list[int]]] = defaultdict(list)
+        line = f" {' '.join(found)} "
+        edges = list(accumulate((len(word) + 1 for word in found), initial=0))
+        starts: dict[int, set[int]] = defaultdict(set)
+        # Hits come in the order of their ends, so their beginnings can go back.
         for end, (length, where) in built.iter(line):
-            begin = end - length + 1
-            seen, at = seen + line.count(" ", at, begin), begin
+            word = bisect_left(edges, end - length + 1)
             for i, first in where:
-                k, size = budget[i], len(items[i][1])
-                low, high = max(0, seen - first - k), seen - first + size + k
+                starts[i].add(word - first)
+        windows: dict[int, list[list[int]]] = defaultdict(list)
+        for i, begins in starts.items():
+            k, size = budget[i], len(items[i][1])
+            for begin in sorted(begins):
+                low, high = max(0, begin - k), begin + size + k
                 if windows[i] and low <= windows[i][-1][1] - size:
-                    windows[i][-1][1] = max(windows[i][-1][1], high)
+                    windows[i][-1][1] = high
                 else:
                     windows[i].append([low, high])
         best: dict[int, tuple[int, int, int]] = {}
