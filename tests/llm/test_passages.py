@@ -44,3 +44,17 @@ def test_compact_windows_cover_every_stretch():
         for b in range(a + 10, 61):
             centre = a + int(values[a:b].argmin())
             assert sum(w[0] <= a and b <= w[2] and w[1] == centre for w in windows) == 1
+
+
+def test_changed_passages_beside_repeated_lines(spark):
+    line, middle, edge = text(20, 12), text(21, 48).split(), text(22, 52).split()
+    passage = f"{line} {' '.join(middle)}"
+    changed = f"{line} {' '.join([*middle[:18], 'other', *middle[19:]])}"
+    docs = spark.createDataFrame([
+        (1, f"{text(23, 70)} {line} {text(31, 20)} {passage} {text(24, 70)}"), (2, f"{text(25, 70)} {changed} {text(26, 70)}"),
+        (3, f"{text(27, 30)} {' '.join(edge)} {text(28, 30)}"),
+        (4, f"{text(29, 30)} {' '.join([*edge[:2], 'other', *edge[3:]])} {text(30, 30)}")],
+        "doc_id long, text string")
+    found = {(r.doc_id, r.source_id, r.start, r.end, r.source_start, r.source_end)
+             for r in passages.repeated_passages(docs).collect()}
+    assert found == {(2, 1, 70, 130, 102, 162), (4, 3, 30, 82, 30, 82)}

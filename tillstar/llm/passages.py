@@ -117,53 +117,116 @@ def candidate_pairs(windows: DataFrame, min_functions: int, least: int) -> DataF
                 & (F.col("source_end") - F.col("source_start") + 1 >= least))
 
 
-def matching_spans(text: np.ndarray, source: np.ndarray, least: int,
-                   similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
-    """(start, end, source start, source end, similarity) of shared stretches.
+def nearest_shifts(text: np.ndarray, source: np.ndarray, longest: int) -> np.ndarray:
+    """How far from places of ``text`` their partners in ``source`` lie, each shift once.
 
-    Places whose shingle occurs in the other text are joined across short gaps;
-    a stretch counts if it is long enough and its set of shingles is similar
-    enough to that of the stretch it matches. Where the joined stretch fails,
-    the unbroken runs in it that are long enough count.
+    A place takes the partner that the longest run around it has, of 1, 2, 4, ...
+    up to ``longest`` shingles, so that a repeated line does not draw it away.
     """
-    order = np.argsort(source, kind="stable")
-    at = np.searchsorted(source[order], text)
-    at[at == len(source)] = 0
-    partner = order[at]
-    places = np.flatnonzero(source[partner] == text) if len(source) else np.empty(0, np.int64)
-    for part in np.split(places, np.flatnonzero(np.diff(places) > least // 3) + 1):
-        if len(part) < similarity * least or part[-1] - part[0] + 1 < least:
-            continue
-        a, b = int(part[0]), int(part[-1]) + 1
-        c, d = int(partner[part].min()), int(partner[part].max()) + 1
-        one, two = np.unique(text[a:b]), np.unique(source[c:d])
-        shared = len(np.intersect1d(one, two, assume_unique=True))
-        share = shared / (len(one) + len(two) - shared)
-        if share >= similarity:
-            yield a, b, c, d, share
-        else:
-            yield from unbroken_runs(text, source, part, partner, least)
-
-
-def unbroken_runs(text: np.ndarray, source: np.ndarray, part: np.ndarray, partner: np.ndarray,
-                  least: int) -> Iterator[tuple[int, int, int, int, float]]:
-    """Runs of ``least`` or more equal shingles that touch the places in ``part``.
-
-    Each run is followed from a place and its partner in both directions; the
-    next place looked at is the first one behind it.
+    levels, size = [(text, source)], 1
+    while 2 * size <= min(longest, len(text), len(source)):
+        levels.append(tuple(permuted(x[:-size], 1) + x[size:] for x in levels[-1]))
+        size *= 2
+    numbers = np.arange(len(text))
+    shifts, known = np.zeros(len(text), np.int64), np.zeros(len(text), bool)
+    for one, two in reversed(levels if len(source) else []):
+        order = np.argsort(two, kind="stable")
+        at = np.searchsorted(two[order], one)
+        at[at == len(two)] = 0
+        partner = order[at]
+        begin = np.full(len(text), -1)
+        begin[:len(one)][two[partner] == one] = np.flatnonzero(two[partner] == one)
+        begin = np.maximum.accumulate(begin)
+        new = (begin >= 0) & (numbers - begin < size) & ~known
+        shifts[new] = partner[begin[new]] - begin[new]
+        known |= new
+        size //= 2
+    values, counts = np.unique(shifts[known], return_counts=True)
+    return values[np.argsort(-counts, kind="stable")]
+
+
+def changed_edge(one: list[bytes], two: list[bytes], i: int, j: int, step: int) -> tuple[int, int]:
+    """Words of both texts from ``i`` and ``j`` on that are equal behind one word
+    replaced, added or left out, with that word; none if nothing is equal there."""
+    best = (0, 0, 0)
+    for x, y in ((1, 1), (1, 0), (0, 1)):
+        n = 0
+        while 0 <= (a := i + step * (x + n)) < len(one) and 0 <= (b := j + step * (y + n)) < len(two) \
+                and one[a] == two[b]:
+            n += 1
+        best = max(best, (n, x + n, y + n) if n else best, key=lambda found: found[0])
+    return best[1:]
+
+
+def shared_part(one: np.ndarray, two: np.ndarray) -> float:
+    """Jaccard similarity of two sets of shingles."""
+    left, right = np.unique(one), np.unique(two)
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return shared / (len(left) + len(right) - shared)
+
+
+def matching_spans(one: list[bytes], two: list[bytes], shingle_words: int, least: int,
+                   similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
+    """(start, end, source start, source end, similarity) of shared stretches, in shingles.
+
+    Places that have their partner at about the same distance are joined across
+    short gaps; a stretch counts if it is long enough and its set of shingles is
+    similar enough to that of the stretch it matches. A stretch that is not is
+    split at its widest gap and its parts are looked at. One that is too short
+    takes in the words beyond a changed word at its edges. Stretches that
+    overlap, as they do in periodic text, are joined if the whole is similar too.
     """
-    one, two, behind = text.tolist(), source.tolist(), -1
-    for i, j in zip(part.tolist(), partner[part].tolist()):
-        if i < behind:
+    text, source = shingle_hashes(one, shingle_words), shingle_hashes(two, shingle_words)
+    slack, done, found = least // 3, np.zeros(len(text), bool), []
+    places = np.flatnonzero(np.isin(text, source))
+    groups = np.split(places, np.flatnonzero(np.diff(places) > slack) + 1)
+    if max(map(len, groups)) < similarity * least:
+        return  # no distance can join more places than all of them do
+    shifts = nearest_shifts(text, source, least)
+    for shift in shifts.tolist():
+        partner = np.full(len(text), -1)
+        near = shifts[np.abs(shifts - shift) <= slack]
+        for other in near[np.argsort(-np.abs(near - shift), kind="stable")].tolist():
+            low, high = max(0, -other), min(len(text), len(source) - other)
+            places = low + np.flatnonzero(text[low:high] == source[low + other:high + other])
+            partner[places] = places + other
+        places = np.flatnonzero(partner >= 0)
+        todo = np.split(places, np.flatnonzero(np.diff(places) > slack) + 1)
+        while todo:
+            part = todo.pop()
+            if len(part) < similarity * least or done[part].all():
+                continue
+            a, b = int(part[0]), int(part[-1]) + 1
+            c, d = int(partner[part].min()), int(partner[part].max()) + 1
+            if b - a < least:
+                before = changed_edge(one, two, a - 1, c - 1, -1)
+                after = changed_edge(one, two, b + shingle_words - 1, d + shingle_words - 1, 1)
+                a, b, c, d = a - before[0], b + after[0], c - before[1], d + after[1]
+                if b - a < least:
+                    continue
+            share = shared_part(text[a:b], source[c:d])
+            if share >= similarity:
+                done[a:b] = True
+                found.append((a, b, c, d, share))
+            elif len(part) > 1:
+                gaps = np.diff(part) + np.abs(np.diff(partner[part]) - 1)
+                cut = int(gaps.argmax()) + 1
+                todo += [part[:cut], part[cut:]]
+    last = None
+    for a, b, c, d, share in sorted(found, key=lambda span: (span[0], -span[1])):
+        if last and b <= last[1]:
             continue
-        a, c, b, d = i, j, i + 1, j + 1
-        while a and c and one[a - 1] == two[c - 1]:
-            a, c = a - 1, c - 1
-        while b < len(one) and d < len(two) and one[b] == two[d]:
-            b, d = b + 1, d + 1
-        if b - a >= least:
-            yield a, b, c, d, 1.0
-        behind = b
+        if last and a < last[1]:
+            whole = last[0], b, min(c, last[2]), max(d, last[3])
+            joined = shared_part(text[whole[0]:b], source[whole[2]:whole[3]])
+            if joined >= similarity:
+                last = *whole, joined
+                continue
+        if last:
+            yield last
+        last = a, b, c, d, share
+    if last:
+        yield last
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, shingle_words: int = 5,
@@ -201,8 +264,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, shingle_words: int =
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                one, two = (shingle_hashes(words(row[f"w{k}"]), shingle_words) for k in (0, 1))
-                for a, b, c, d, share in matching_spans(one, two, min_words - shingle_words + 1, similarity):
+                one, two = (words(row[f"w{k}"]) for k in (0, 1))
+                for a, b, c, d, share in matching_spans(
+                        one, two, shingle_words, min_words - shingle_words + 1, similarity):
                     out.append({"doc_id": row["doc_id"], "version": row["version"],
                                 "start": row["f0"] + a, "end": row["f0"] + b + shingle_words - 1,
                                 "source_id": row["source_id"], "source_start": row["f1"] + c,
