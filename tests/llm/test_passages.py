@@ -58,3 +58,15 @@ def test_changed_passages_beside_repeated_lines(spark):
     found = {(r.doc_id, r.source_id, r.start, r.end, r.source_start, r.source_end)
              for r in passages.repeated_passages(docs).collect()}
     assert found == {(2, 1, 70, 130, 102, 162), (4, 3, 30, 82, 30, 82)}
+
+
+def test_copies_are_found_behind_stock_text_of_other_documents(spark):
+    stock, alone = text(40, 40), text(41, 60)
+    rows = [(i, f"{text(200 + i, 40)} {stock} {text(300 + i, 40)}") for i in range(20)]
+    rows += [(100 + i, f"{text(400 + i, 40)} {stock} {text(500 + i % 20, 14)} {text(600 + i, 40)}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {(r.doc_id, r.source_id, r.start, r.end) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(120 + i, 100 + i, 40, 94) for i in range(20)}
+    twice = spark.createDataFrame([(1, alone), (2, f"{alone} {text(42, 200)} {alone}")], "doc_id long, text string")
+    spans = passages.repeated_passages(twice.repartition(2, "doc_id")).collect()
+    assert {(r.doc_id, r.start, r.end) for r in spans} == {(2, 0, 60), (2, 260, 320)}

@@ -11,6 +11,9 @@ stretches that the windows name, and what is returned passed that comparison.
 
 Every window is linked to the first one with its hash, never to all others, so
 the work grows with the text and not with the square of a passage's copies.
+Where more than two windows share a hash, as around a stock phrase, the first
+may come from another context. The text around those is therefore linked again
+by each of its shingles and by each run of the wanted length.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 #: Documents whose windows are linked with each other before they are sent on.
 BATCH_DOCS = 2000
 WINDOW = "doc_id long, version int, centre int, before int, after int"
+LINKED = f"key long, {WINDOW}, source struct<{WINDOW}>, copies int"
 
 
 def compact_windows(values: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -69,41 +73,86 @@ def window_rows(docs: DataFrame, min_words: int, shingle_words: int, functions:
                 found.append(part)
         return linked(batch, np.concatenate(found) if found else np.empty((0, 5), np.int64))
 
-    def linked(batch: pa.RecordBatch, rows: np.ndarray) -> pa.RecordBatch:
-        left, centre, right, row, key = rows.T
-        doc = batch.column("doc_id").to_numpy()[row] if len(rows) else row
-        version = batch.column("version").to_numpy()[row] if len(rows) else row
-        order = np.lexsort((centre, version, doc, key))
-        place = [x[order] for x in (doc, version, centre, centre - left, right - centre - 1)]
-        key = key[order]
-        begins = np.flatnonzero(np.r_[True, np.diff(key) != 0]) if len(key) else np.empty(0, np.int64)
-        first = np.repeat(begins, np.diff(np.r_[begins, len(key)]))
-        later = first != np.arange(len(key))
-        spread = permuted((place[0] * 1_000_003 + place[2]).view(np.uint64), 0).view(np.int64)
-        spread = spread & ~15 | key & 15  # the last bits name the function
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
-        names = ("doc_id", "version", "centre", "before", "after")
-        source = pa.StructArray.from_arrays(
-            [pa.array(x[first], t) for x, t in zip(place, types)], names, mask=pa.array(~later))
-        linked_rows = pa.RecordBatch.from_arrays(
-            [pa.array(np.where(later, spread, key)),
-             *[pa.array(x, t) for x, t in zip(place, types)], source], ["key", *names, "source"])
-        # Neighbours from one text share most of their bytes, which the shuffle compresses away.
-        return linked_rows.take(pa.array(np.lexsort((place[2], place[1], place[0]))))
-
-    return docs.mapInArrow(run, f"key long, {WINDOW}, source struct<{WINDOW}>")
-
-
-def candidate_pairs(windows: DataFrame, min_functions: int, least: int) -> DataFrame:
+    return docs.mapInArrow(run, LINKED)
+
+
+def linked(batch: pa.RecordBatch, rows: np.ndarray) -> pa.RecordBatch:
+    """Rows of (left, centre, right, row of the batch, key) with the first of an earlier document.
+
+    ``copies`` adds up to the number of rows with a key; rows that found a source
+    here count as three, since other batches may have more of them.
+    """
+    left, centre, right, row, key = rows.T
+    doc = batch.column("doc_id").to_numpy()[row] if len(rows) else row
+    version = batch.column("version").to_numpy()[row] if len(rows) else row
+    order = np.lexsort((centre, version, doc, key))
+    place = [x[order] for x in (doc, version, centre, centre - left, right - centre - 1)]
+    key = key[order]
+    begins = np.flatnonzero(np.r_[True, np.diff(key) != 0]) if len(key) else np.empty(0, np.int64)
+    sizes = np.diff(np.r_[begins, len(key)])
+    first = np.repeat(begins, sizes)
+    later = place[0] != place[0][first]
+    copies = np.where(later, 3, np.where(first == np.arange(len(key)), np.repeat(sizes, sizes), 0))
+    spread = permuted((place[0] * 1_000_003 + place[2]).view(np.uint64), 0).view(np.int64)
+    spread = spread & ~15 | key & 15  # the last bits name the function
+    types = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
+    names = ("doc_id", "version", "centre", "before", "after")
+    source = pa.StructArray.from_arrays(
+        [pa.array(x[first], t) for x, t in zip(place, types)], names, mask=pa.array(~later))
+    linked_rows = pa.RecordBatch.from_arrays(
+        [pa.array(np.where(later, spread, key)), *[pa.array(x, t) for x, t in zip(place, types)],
+         source, pa.array(copies, pa.int32())], ["key", *names, "source", "copies"])
+    # Neighbours from one text share most of their bytes, which the shuffle compresses away.
+    return linked_rows.take(pa.array(np.lexsort((place[2], place[1], place[0]))))
+
+
+def context_rows(docs: DataFrame, links: DataFrame, least: int, shingle_words: int) -> DataFrame:
+    """Rows like those of ``window_rows`` for all shingles, and all runs of ``least``
+    shingles, in the text around windows whose hash more than two have."""
+    around = links.where("copies > 2").groupBy("doc_id", "version").agg(F.collect_set(F.struct(
+        (F.col("centre") - F.least("before", F.lit(least - 1))).alias("from"),
+        (F.col("centre") + F.least("after", F.lit(least - 1)) + 1).alias("to"))).alias("around"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for begin in range(0, whole.num_rows, BATCH_DOCS):
+                batch = whole.slice(begin, BATCH_DOCS)
+                found = [np.empty((0, 5), np.int64)]
+                for row, (text, ranges) in enumerate(zip(batch.column("text"), batch.column("around"))):
+                    hashes = shingle_hashes(words(text.as_py()), shingle_words)
+                    inside = np.zeros(len(hashes) + 1, np.int64)
+                    np.add.at(inside, ranges.values.field("from").to_numpy(), 1)
+                    np.add.at(inside, ranges.values.field("to").to_numpy(), -1)
+                    inside = np.cumsum(inside)[:-1] > 0
+                    runs = permuted(hashes[:len(hashes) - least + 1], 1)
+                    for i in range(1, least):
+                        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + len(runs)]
+                    full = np.convolve(inside, np.ones(least, np.int64), "valid") == least
+                    for keys, places in ((hashes, np.flatnonzero(inside)), (runs, np.flatnonzero(full))):
+                        size = len(places)
+                        found.append(np.column_stack([
+                            np.zeros(size, np.int64), places, np.full(size, len(hashes)), np.full(size, row),
+                            keys[places].view(np.int64)]))
+                yield linked(batch, np.concatenate(found))
+
+    return docs.join(around, ["doc_id", "version"]).mapInArrow(run, LINKED)
+
+
+def with_sources(windows: DataFrame) -> DataFrame:
+    """``windows`` with the first of their key as source and the number of its rows as copies."""
+    same = Window.partitionBy("key")
+    place = F.struct("doc_id", "version", "centre", "before", "after")
+    first = F.first(place).over(same.orderBy("doc_id", "version", "centre"))
+    return windows.withColumn("source", F.coalesce("source", first)).withColumn(
+        "copies", F.sum("copies").over(same))
+
+
+def candidate_pairs(links: DataFrame, min_functions: int, least: int) -> DataFrame:
     """Pairs of a document and an earlier one, with the stretches to compare.
 
     Pairs whose stretches are shorter than ``least`` shingles can't share a
     passage of the wanted length and are left out.
     """
-    same = Window.partitionBy("key").orderBy("doc_id", "version", "centre")
-    place = F.struct("doc_id", "version", "centre", "before", "after")
-    links = windows.select("key", *WINDOW.replace(",", "").split()[::2],
-                           F.coalesce("source", F.first(place).over(same)).alias("source"))
     before = F.least(F.col("before"), F.col("source.before"))
     after = F.least(F.col("after"), F.col("source.after"))
     return links.where(F.col("doc_id") != F.col("source.doc_id")).groupBy(
@@ -112,7 +161,7 @@ def candidate_pairs(windows: DataFrame, min_functions: int, least: int) -> DataF
             F.min(F.col("centre") - before).alias("start"), F.max(F.col("centre") + after).alias("end"),
             F.min(F.col("source.centre") - before).alias("source_start"),
             F.max(F.col("source.centre") + after).alias("source_end"),
-            F.expr("bit_or(shiftleft(1, cast(key & 15 AS int)))").alias("functions")).where(
+            F.bit_or("functions").alias("functions")).where(
                 (F.bit_count("functions") >= min_functions) & (F.col("end") - F.col("start") + 1 >= least)
                 & (F.col("source_end") - F.col("source_start") + 1 >= least))
 
@@ -247,7 +296,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, shingle_words: int =
         F.col("doc_id").cast("long"), F.hash("text").alias("version"), F.col("text").alias("text"))
     windows = window_rows(rows.withColumn("text", F.col("text").cast("binary")),
                           min_words, shingle_words, functions)
-    pairs = candidate_pairs(windows, min_functions, int(similarity * (min_words - shingle_words + 1)))
+    least = min_words - shingle_words + 1
+    links = with_sources(windows).where("copies > 2 OR doc_id != source.doc_id").checkpoint()
+    context = with_sources(context_rows(
+        rows.withColumn("text", F.col("text").cast("binary")), links, least, shingle_words))
+    both_links = links.withColumn("functions", F.expr("shiftleft(1, cast(key & 15 AS int))")).unionByName(
+        context.withColumn("functions", F.lit(2**16 - 1)))  # these are compared in any case
+    pairs = candidate_pairs(both_links, min_functions, int(similarity * least))
     sides = pairs.select(F.explode(F.array(*[F.struct(
         F.col(f"{p}{i}").alias("doc_id"), F.col(f"{p}version").alias("version"),
         F.col(f"{p}start").alias("from"), F.col(f"{p}end").alias("to"), F.lit(k).alias("side"),
