@@ -100,3 +100,14 @@ def test_license_wordings_must_be_complete(spark):
     assert [(r.doc_id, r.license) for r in found] == [(1, "Apache-2.0"), (1, None), (1, "CC-BY-NC-4.0")]
     assert found[0].added_words == ["released", "under"]
     assert licenses.license_notices(docs.where(F.lit(False))).count() == 0
+
+
+def test_wrapped_and_unnamed_licenses(spark):
+    # Lines written for the test.
+    texts = ["it under the terms of the GNU General Public License as published by\n"
+             "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.",
+             "Available under CC BY 4.0", "Use it under the MIT\nLicense.", "Please put me in cc.",
+             "Under the MIT License\nLicensed under the Apache License, Version 2.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.start, r.license) for r in licenses.license_notices(docs).collect())
+    assert found == [(0, 0, "GPL-3.0"), (1, 0, "CC-BY-4.0"), (2, 0, "MIT"), (4, 0, "MIT"), (4, 22, "Apache-2.0")]

@@ -63,36 +63,64 @@ class Wording:
 def block_notice(block: str, known: list[Wording]) -> tuple[str | None, float, list[str]]:
     """(license or None, share of bytes saved, added words) of the best wording.
 
-    Wordings are tried by the bytes they save; the first that is complete wins.
+    Wordings are tried by the bytes they save, which may be none for a short name;
+    the first that is complete wins.
     """
     data, words = block.encode(), WORD.findall(block.lower())
     alone = len(zstandard.ZstdCompressor(level=19, write_content_size=False).compress(data))
     ranked = sorted(((1 - len(w.packer.compress(data)) / alone, i) for i, w in enumerate(known)),
                     key=lambda x: (-x[0], x[1]))
     for saved, i in ranked:
-        if saved <= 0:
-            break
-        missing, added = known[i].differences(words)
-        if not missing:
-            return known[i].license, saved, added
+        if set(known[i].words) <= set(words):
+            missing, added = known[i].differences(words)
+            if not missing:
+                return known[i].license, max(0.0, saved), added
     return None, max(0.0, ranked[0][0]) if ranked else 0.0, []
 
 
-def suspect_blocks(text: str, longest: int) -> Iterator[tuple[int, str]]:
-    """(start, block) for the lines that speak of a license.
+def unnamed_starts(wordings: tuple[tuple[str, str], ...]) -> str:
+    """A pattern for the first words of wordings that no suspect line need have."""
+    first = {WORD.findall(text.lower())[0] for _, text in wordings if not re.search(SUSPECT, text)}
+    return "|".join([SUSPECT, *(rf"\b{re.escape(word)}\b" for word in sorted(first))])
 
-    A line shorter than the longest wording is read on into the next ones, as
-    notices are often wrapped, up to the next line that is a suspect itself.
+
+def growing_blocks(lines: list[str], suspect: list[bool], begin: int, end: int, longest: int) -> Iterator[str]:
+    """Blocks from line ``begin`` on, each read on to one more suspect line than the last.
+
+    Notices are often wrapped, so lines are added up to the end of a sentence or
+    the length of the longest wording.
     """
-    lines = [(m.start(), m.group()) for m in re.finditer(r"[^\n]+", text)]
-    suspect = [bool(re.search(SUSPECT, line)) for _, line in lines]
-    for i, (start, line) in enumerate(lines):
-        if suspect[i]:
-            block, j = line, i + 1
-            while not re.search(r"[.!?]\s*$", block) and j < len(lines) and not suspect[j] \
-                    and len(block.split()) < longest:
-                block, j = f"{block}\n{lines[j][1]}", j + 1
-            yield start, block
+    block = "\n".join(lines[begin:end])
+    while True:
+        wrapped = not re.search(r"[.!?]\s*$", block) and end < len(lines) and len(block.split()) < longest
+        if not wrapped or suspect[end]:
+            yield block
+        if not wrapped:
+            return
+        block, end = f"{block}\n{lines[end]}", end + 1
+
+
+def text_notices(text: str, known: list[Wording], starts: str) -> Iterator[tuple]:
+    """(start, block, license, saved, added words) for the lines that may name a license.
+
+    The shortest block with a complete wording counts, from the line itself or,
+    failing that, from the one before it, on which a wrapped name may begin.
+    """
+    found = [(m.start(), m.group()) for m in re.finditer(r"[^\n]+", text)]
+    lines = [line for _, line in found]
+    suspect = [bool(re.search(SUSPECT, line)) for line in lines]
+    longest, seen = max((len(w.words) for w in known), default=0), set()
+    for i, line in enumerate(lines):
+        if not suspect[i] and not re.search(starts, line):
+            continue
+        before = [i - 1] if i and not re.search(r"[.!?]\s*$", lines[i - 1]) else []
+        tried = ((found[begin][0], block, *block_notice(block, known)) for begin in (i, *before)
+                 for block in growing_blocks(lines, suspect, begin, i + 1, longest))
+        first = next(tried)
+        notice = first if first[2] else next((x for x in tried if x[2]), first)
+        if (notice[2] or suspect[i]) and notice[0] not in seen:
+            seen.add(notice[0])
+            yield notice
 
 
 def license_notices(docs: DataFrame, wordings: tuple[tuple[str, str], ...] = WORDINGS) -> DataFrame:
@@ -102,19 +130,19 @@ def license_notices(docs: DataFrame, wordings: tuple[tuple[str, str], ...] = WOR
     block, null and empty texts among them, give no row; repeated rows give
     theirs again.
     """
+    starts = unnamed_starts(wordings)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [Wording(*w) for w in wordings]
-        longest = max((len(w.words) for w in known), default=0)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id"), batch.column("text")):
-                for start, block in suspect_blocks(text.as_py(), longest):
-                    found, saved, added = block_notice(block, known)
+                for start, block, found, saved, added in text_notices(text.as_py(), known, starts):
                     rows.append({"doc_id": doc.as_py(), "start": start, "block": block, "license": found,
                                  "saved": saved, "added_words": added})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("block", pa.string()),
                         ("license", pa.string()), ("saved", pa.float64()), ("added_words", pa.list_(pa.string()))])
-    return docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(SUSPECT)).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(starts)).mapInArrow(
         run, "doc_id long, start int, block string, license string, saved double, added_words array<string>")
