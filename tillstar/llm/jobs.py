@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import (
+    alignment,
     chat,
     contamination,
     language,
     licenses,
+    lines,
     packing,
     passages,
     quality,
     simhash,
     urls,
     warc,
+    whitening,
 )
 from tillstar.session import ensure_checkpoint_dir, new_run_dir
 
@@ -42,6 +45,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC, then read the archives back: one row per page
     with the size and digest of its payload and whether it revisits another."""
@@ -107,3 +115,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, folder, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their four leading components, each with unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    return alignment.align_tokenizers(_table(spark, folder, "documents"), tokenizer_file(), piece_model())
+
+
+def documents_without_frequent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, dropped lines and a digest of the rest, without lines that ten documents have."""
+    found = lines.drop_frequent_lines(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
