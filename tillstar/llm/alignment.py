@@ -5,8 +5,11 @@ gives the smallest groups that stand for the same bytes. Inside a group, tokens
 are linked if they overlap. How often two ids are linked in the whole corpus then
 tells how good each link is.
 
-Those counts are too many to send to every task, and links are too many to
-send one by one. So documents are aligned in chunks that list each id pair
+No token reaches from a word into the space after it. So texts are aligned word
+by word, and a task aligns a frequent word once.
+
+The counts of id pairs are too many to send to every task, and links are too
+many to send one by one. So documents are aligned in chunks that list each pair
 once: chunks send their pairs, and get the pairs' counts back.
 """
 
@@ -14,10 +17,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +33,24 @@ from tokenizers import Tokenizer
 from tillstar.llm.packing import byte_alphabet, load_encoder
 from tillstar.session import new_run_dir
 
-#: Links after which a chunk of documents is closed.
-CHUNK_LINKS = 1_000_000
+#: Words after which a chunk of documents is closed.
+CHUNK_WORDS = 500_000
+#: Words up to this length are kept by each task, as many as KEPT_WORDS.
+SHORT_WORD, KEPT_WORDS = 40, 1 << 16
+#: White space at the end of a text stays with its last word.
+WORD_START = re.compile(r"(?<=\S)(?= +\S)")
 Group = tuple[list[int], list[int]]
 
-DOCUMENT = pa.struct([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
-                      ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string())])
+DOCUMENT = pa.struct([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_a", pa.int64()),
+                      ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
+                      ("groups_sha256", pa.string())])
 CHUNK = pa.schema([("chunk", pa.string()), ("documents", pa.list_(DOCUMENT)),
-                   ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())), ("links", pa.binary())])
-CHUNK_SCHEMA = ("chunk string, documents array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, "
-                "n_links: long, groups_sha256: string>>, pairs array<long>, times array<long>, links binary")
+                   ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())),
+                   # Places in pairs of each word's links, words by number, and links per word.
+                   ("links", pa.binary()), ("words", pa.binary()), ("sizes", pa.binary())])
+CHUNK_SCHEMA = ("chunk string, documents array<struct<doc_id: long, n_words: long, n_a: long, n_b: long, "
+                "n_groups: long, n_links: long, groups_sha256: string>>, pairs array<long>, times array<long>, "
+                "links binary, words binary, sizes binary")
 SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
           "groups_sha256 string")
 
@@ -67,12 +79,18 @@ def byte_level_tokens(path: str) -> tuple[Callable[[str], list[int]], list[bytes
 
 
 @lru_cache
-def piece_tokens(path: str) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
-    """The encoder of a SentencePiece model for many texts, and the bytes of each id."""
+def piece_tokens(path: str) -> tuple[Callable[[str], list[int]], list[bytes]]:
+    """The encoder of a SentencePiece model, and the bytes of each id.
+
+    Raises ValueError if a piece goes on after a word's end, as word by word the
+    model would then encode a text differently.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
+    if any(re.search("[^▁]▁", model.id_to_piece(i)) for i in range(model.get_piece_size())):
+        raise ValueError(f"{path} has pieces of several words")
     tokens = [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
               for i in range(model.get_piece_size()) for piece in [model.id_to_piece(i)]]
-    return lambda texts: model.encode(texts, num_threads=1), tokens
+    return model.encode, tokens
 
 
 def aligned_groups(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> list[Group]:
@@ -139,73 +157,101 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     rated = totals.withColumn("best", F.col("count") == F.max("count").over(same_b))
     answers = chunks.select("chunk", F.posexplode("pairs").alias("place", "pair")).join(rated, "pair").select(
         "chunk", "place", "count", "best")
-    documents = spark.read.parquet(path).select("chunk", "documents", "links")
+    documents = spark.read.parquet(path).drop("pairs", "times")
     return documents.groupBy("chunk").cogroup(
         answers.groupBy("chunk")).applyInArrow(_scored, SCHEMA)
 
 
+class Words(dict):
+    """Numbers words as they come, and has for each what its tokens give."""
+
+    def __init__(self, align: Callable[[str], tuple]):
+        super().__init__()
+        self.align, self.found = align, []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = len(self.found)
+        self.found.append(self.align(word))
+        return self[word]
+
+
+def word_aligner(byte_level: str, pieces: str) -> Callable[[str], tuple]:
+    """Aligns a word with the white space before it.
+
+    Gives its numbers of tokens (A and B), groups and links, its groups as text
+    (None if a tokenizer changes it) and the links as numbers made of both ids.
+    """
+    encode_a, tokens_a = byte_level_tokens(byte_level)
+    encode_b, tokens_b = piece_tokens(pieces)
+    sizes_a, sizes_b = list(map(len, tokens_a)), list(map(len, tokens_b))
+
+    def align(word: str) -> tuple:
+        a, b = encode_a(word), encode_b(word[1:])  # the model puts a space before it
+        if not b"".join(map(tokens_a.__getitem__, a)) == b"".join(map(tokens_b.__getitem__, b)) == word.encode():
+            return 0, 0, 0, 0, None, ()
+        groups = aligned_groups(a, b, sizes_a, sizes_b)
+        left, right = linked_ids(groups, sizes_a, sizes_b)
+        written = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+        return len(a), len(b), len(groups), len(left), written, tuple(x << 32 | y for x, y in zip(left, right))
+
+    kept = lru_cache(KEPT_WORDS)(align)
+    return lambda word: kept(word) if len(word) <= SHORT_WORD else align(word)
+
+
 def _chunks(byte_level: str, pieces: str) -> Callable:
-    """Aligns documents; rows of CHUNK, in which links are places in ``pairs``."""
+    """Aligns documents and gathers them in rows of CHUNK."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_a, tokens_a = byte_level_tokens(byte_level)
-        encode_b, tokens_b = piece_tokens(pieces)
-        sizes_a, sizes_b = list(map(len, tokens_a)), list(map(len, tokens_b))
-        names_a, names_b = list(map(str, range(len(sizes_a)))), list(map(str, range(len(sizes_b))))
-        rows: list[tuple] = []
-        left: list[int] = []
-        right: list[int] = []
-
-        def chunk() -> pa.RecordBatch:
-            linked = np.array(left, np.int64) << 32 | np.array(right, np.int64)
-            pairs, places, times = np.unique(linked, return_inverse=True, return_counts=True)
-            documents = [dict(zip(DOCUMENT.names, row)) for row in rows]
-            return pa.RecordBatch.from_pylist([{
-                "chunk": uuid.uuid4().hex, "documents": documents, "pairs": pairs, "times": times,
-                "links": places.astype("<i4").tobytes()}], CHUNK)
-
+        align = word_aligner(byte_level, pieces)
+        words, rows, numbers = Words(align), [], []
         for batch in batches:
-            for start in range(0, len(batch), 100):
-                part = batch.slice(start, 100)
-                texts = part.column(1).to_pylist()
-                for doc, text, b in zip(part.column(0).to_pylist(), texts, encode_b([t or "" for t in texts])):
-                    if text:
-                        a, whole = encode_a(f" {text}"), f" {text}".encode()
-                    if not text or b"".join(map(tokens_a.__getitem__, a)) != whole or \
-                            b"".join(map(tokens_b.__getitem__, b)) != whole:
-                        rows.append((doc, 0, 0, 0, 0, ""))
-                        continue
-                    groups = aligned_groups(a, b, sizes_a, sizes_b)
-                    more_left, more_right = linked_ids(groups, sizes_a, sizes_b)
-                    left += more_left
-                    right += more_right
-                    written = ";".join([
-                        f"{','.join(map(names_a.__getitem__, x))}|{','.join(map(names_b.__getitem__, y))}"
-                        for x, y in groups])
-                    rows.append((doc, len(a), len(b), len(groups), len(more_left),
-                                 hashlib.sha256(written.encode()).hexdigest()))
-                    if len(left) >= CHUNK_LINKS:
-                        yield chunk()
-                        rows, left, right = [], [], []
+            for doc, text in zip(batch.column(0), batch.column(1)):
+                found = list(map(words.__getitem__, WORD_START.split(f" {text}"))) if text.as_py() else []
+                written = [words.found[i][4] for i in found]
+                if None in written:
+                    found = written = []
+                numbers += found
+                rows.append((doc.as_py(), len(found), hashlib.sha256(
+                    ";".join(written).encode()).hexdigest() if found else ""))
+                if len(numbers) >= CHUNK_WORDS:
+                    yield _chunk(words, rows, numbers)
+                    words, rows, numbers = Words(align), [], []
         if rows:
-            yield chunk()
+            yield _chunk(words, rows, numbers)
     return run
 
 
+def _chunk(words: Words, rows: list[tuple[int, int, str]], numbers: list[int]) -> pa.RecordBatch:
+    """A row of CHUNK for documents (doc_id, n_words, digest) and the numbers of their words."""
+    used = np.array(numbers, np.int32)
+    counts = np.array([word[:4] for word in words.found], np.int64).reshape(-1, 4)
+    linked = np.fromiter(chain.from_iterable(word[5] for word in words.found), np.int64)
+    pairs, links = np.unique(linked, return_inverse=True)
+    times = np.zeros(len(pairs), np.int64)
+    np.add.at(times, links, np.repeat(np.bincount(used, minlength=len(counts)), counts[:, 3]))
+    sums = _summed(counts[used], np.array([row[1] for row in rows]))
+    documents = [dict(zip(DOCUMENT.names, (doc, n_words, *map(int, n), digest)))
+                 for (doc, n_words, digest), n in zip(rows, sums)]
+    return pa.RecordBatch.from_pylist([{
+        "chunk": uuid.uuid4().hex, "documents": documents, "pairs": pairs, "times": times,
+        "links": links.astype("<i4").tobytes(), "words": used.tobytes(),
+        "sizes": counts[:, 3].astype("<i4").tobytes()}], CHUNK)
+
+
+def _summed(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive stretches of ``values``, which have these sizes."""
+    running = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, 0)])
+    ends = np.cumsum(sizes)
+    return running[ends] - running[ends - sizes]
+
+
 def _scored(chunk: pa.Table, answers: pa.Table) -> pa.Table:
     """The documents of a chunk with the counts of their links."""
-    counts, best = np.empty(len(answers), np.int64), np.empty(len(answers), np.int64)
-    places = answers["place"].to_numpy()
-    counts[places] = answers["count"].to_numpy()
-    best[places] = answers["best"].to_numpy()
-    links = np.frombuffer(chunk["links"][0].as_buffer(), "<i4")
+    scores = np.zeros((len(answers), 2), np.int64)
+    scores[answers["place"].to_numpy()] = np.column_stack(
+        [answers["best"].to_numpy(), answers["count"].to_numpy()])
+    links, words, sizes = (np.frombuffer(chunk[c][0].as_buffer(), "<i4") for c in ("links", "words", "sizes"))
     documents = pa.Table.from_pylist(chunk["documents"][0].as_py(), pa.schema(DOCUMENT))
-    ends = np.cumsum(documents["n_links"].to_numpy())
-
-    def by_document(values: np.ndarray) -> pa.Array:
-        """The sums over each document's own links."""
-        running = np.append(0, np.cumsum(values[links]))
-        return pa.array(np.diff(running[ends], prepend=0))
-
-    return documents.append_column("n_best", by_document(best)).append_column(
-        "count_sum", by_document(counts)).select(
+    found = _summed(_summed(scores[links], sizes)[words], documents["n_words"].to_numpy())
+    return documents.append_column("n_best", pa.array(found[:, 0])).append_column(
+        "count_sum", pa.array(found[:, 1])).select(
         ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
