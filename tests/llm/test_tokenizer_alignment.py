@@ -75,8 +75,8 @@ def test_all_counts_against_a_byte_by_byte_version(spark, files):
 def test_groups_are_cut_at_common_ends():
     sizes = [1, 2, 3]  # bytes of the ids 0, 1 and 2
     assert alignment.aligned_groups([0, 2, 1, 0], [1, 1, 0, 1], sizes, sizes) == [
-        ([0, 2], [1, 1]), ([1, 0], [0, 1])]
-    assert alignment.linked_ids([([0, 2], [1, 1])], sizes, sizes) == ([0, 2, 2], [1, 1, 1])
+        (4, [0, 2], [1, 1]), (7, [1, 0], [0, 1])]
+    assert alignment.linked_ids([0, 2], [1, 1], sizes, sizes) == [(0, 1), (2, 1), (2, 1)]
 
 
 def test_no_documents(spark, files):

@@ -21,7 +21,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,17 @@ from tokenizers import Tokenizer
 from tillstar.llm.packing import byte_alphabet, load_encoder
 from tillstar.session import new_run_dir
 
-#: Words after which a chunk of documents is closed.
-CHUNK_WORDS = 500_000
-#: Words up to this length are kept by each task, as many as KEPT_WORDS.
-SHORT_WORD, KEPT_WORDS = 40, 1 << 16
+#: Letters after which a chunk of documents is closed.
+CHUNK_LETTERS = 4_000_000
+#: Letters of aligned words that a task keeps at most, besides those of its chunk.
+KEPT_LETTERS = 4_000_000
 #: White space at the end of a text stays with its last word.
 WORD_START = re.compile(r"(?<=\S)(?= +\S)")
-Group = tuple[list[int], list[int]]
+#: A group of both ids and the byte at which it ends.
+Group = tuple[int, list[int], list[int]]
+#: Numbers of tokens (A and B), groups and links, the groups as text (None if a
+#: tokenizer changes the word), and each link as a number made of both ids.
+Word = tuple[int, int, int, int, str | None, tuple[int, ...]]
 
 DOCUMENT = pa.struct([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_a", pa.int64()),
                       ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
@@ -99,39 +103,31 @@ def aligned_groups(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list
     ``sizes_a`` and ``sizes_b`` have the bytes of each id; both lists must stand
     for the same bytes.
     """
-    ends_a = {end: i for i, end in enumerate(accumulate(map(sizes_a.__getitem__, a)), 1)}
-    ends_b = {end: i for i, end in enumerate(accumulate(map(sizes_b.__getitem__, b)), 1)}
+    ends_a = dict(zip(accumulate(map(sizes_a.__getitem__, a)), count(1)))
+    ends_b = dict(zip(accumulate(map(sizes_b.__getitem__, b)), count(1)))
     groups, i, j = [], 0, 0
     for end in sorted(ends_a.keys() & ends_b.keys()):
         to_i, to_j = ends_a[end], ends_b[end]
-        groups.append((a[i:to_i], b[j:to_j]))
+        groups.append((end, a[i:to_i], b[j:to_j]))
         i, j = to_i, to_j
     return groups
 
 
-def linked_ids(groups: list[Group], sizes_a: list[int], sizes_b: list[int]) -> tuple[list[int], list[int]]:
-    """The ids of both sides of every link: two tokens of a group that share a byte."""
-    left: list[int] = []
-    right: list[int] = []
-    for a, b in groups:
-        if len(a) == 1 or len(b) == 1:  # a token that spans the group meets all others
-            left += a * len(b)
-            right += b * len(a)
-            continue
-        i = j = 0
-        end_a, end_b = sizes_a[a[0]], sizes_b[b[0]]
-        while True:
-            left.append(a[i])
-            right.append(b[j])
-            if end_a == end_b:  # only the last tokens of a group end together
-                break
-            if end_a < end_b:
-                i += 1
-                end_a += sizes_a[a[i]]
-            else:
-                j += 1
-                end_b += sizes_b[b[j]]
-    return left, right
+def linked_ids(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> list[tuple[int, int]]:
+    """The ids of every two tokens of a group that share a byte."""
+    if len(a) == 1 or len(b) == 1:  # a token that spans the group meets all others
+        return [(x, y) for x in a for y in b]
+    links, i, j = [(a[0], b[0])], 0, 0
+    end_a, end_b = sizes_a[a[0]], sizes_b[b[0]]
+    while end_a != end_b:  # only the last tokens of a group end together
+        if end_a < end_b:
+            i += 1
+            end_a += sizes_a[a[i]]
+        else:
+            j += 1
+            end_b += sizes_b[b[j]]
+        links.append((a[i], b[j]))
+    return links
 
 
 def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -162,69 +158,83 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
         answers.groupBy("chunk")).applyInArrow(_scored, SCHEMA)
 
 
-class Words(dict):
-    """Numbers words as they come, and has for each what its tokens give."""
-
-    def __init__(self, align: Callable[[str], tuple]):
-        super().__init__()
-        self.align, self.found = align, []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = len(self.found)
-        self.found.append(self.align(word))
-        return self[word]
-
-
-def word_aligner(byte_level: str, pieces: str) -> Callable[[str], tuple]:
-    """Aligns a word with the white space before it.
-
-    Gives its numbers of tokens (A and B), groups and links, its groups as text
-    (None if a tokenizer changes it) and the links as numbers made of both ids.
-    """
+def word_aligner(byte_level: str, pieces: str) -> Callable[[list[str]], list[Word]]:
+    """Aligns words with the white space before them, which may follow each other in a text."""
     encode_a, tokens_a = byte_level_tokens(byte_level)
     encode_b, tokens_b = piece_tokens(pieces)
     sizes_a, sizes_b = list(map(len, tokens_a)), list(map(len, tokens_b))
 
-    def align(word: str) -> tuple:
-        a, b = encode_a(word), encode_b(word[1:])  # the model puts a space before it
-        if not b"".join(map(tokens_a.__getitem__, a)) == b"".join(map(tokens_b.__getitem__, b)) == word.encode():
-            return 0, 0, 0, 0, None, ()
-        groups = aligned_groups(a, b, sizes_a, sizes_b)
-        left, right = linked_ids(groups, sizes_a, sizes_b)
-        written = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-        return len(a), len(b), len(groups), len(left), written, tuple(x << 32 | y for x, y in zip(left, right))
+    def align(words: list[str]) -> list[Word]:
+        text = "".join(words)
+        a, b = encode_a(text), encode_b(text[1:])  # the model puts a space before it
+        if not b"".join(map(tokens_a.__getitem__, a)) == b"".join(map(tokens_b.__getitem__, b)) == text.encode():
+            return [w for word in words for w in align([word])] if words[1:] else [(0, 0, 0, 0, None, ())]
+        found, written, links, n_a, n_b = [], [], [], 0, 0
+        ends = accumulate(len(word.encode()) for word in words)
+        word_end = next(ends)
+        for end, x, y in aligned_groups(a, b, sizes_a, sizes_b):
+            n_a += len(x)
+            n_b += len(y)
+            if len(x) == len(y) == 1:  # most groups; written out, since this is the bulk of the work
+                written.append(f"{x[0]}|{y[0]}")
+                links.append(x[0] << 32 | y[0])
+            else:
+                written.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
+                links += [i << 32 | j for i, j in linked_ids(x, y, sizes_a, sizes_b)]
+            if end == word_end:
+                found.append((n_a, n_b, len(written), len(links), ";".join(written), tuple(links)))
+                written, links, n_a, n_b, word_end = [], [], 0, 0, next(ends, 0)
+        return found
 
-    kept = lru_cache(KEPT_WORDS)(align)
-    return lambda word: kept(word) if len(word) <= SHORT_WORD else align(word)
+    return align
 
 
 def _chunks(byte_level: str, pieces: str) -> Callable:
     """Aligns documents and gathers them in rows of CHUNK."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = word_aligner(byte_level, pieces)
-        words, rows, numbers = Words(align), [], []
+        known: dict[str, Word] = {}
+        kept = letters = 0
+        # Of the chunk: words by number, the words of all documents, and the documents.
+        numbers: dict[str, int] = {}
+        words: list[Word] = []
+        used: list[int] = []
+        rows: list[tuple[int, int, str]] = []
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                found = list(map(words.__getitem__, WORD_START.split(f" {text}"))) if text.as_py() else []
-                written = [words.found[i][4] for i in found]
+            for doc, value in zip(batch.column(0), batch.column(1)):
+                text = value.as_py()
+                parts = WORD_START.split(f" {text}") if text else []
+                new = [word for word in dict.fromkeys(parts) if word not in numbers]
+                unknown = [word for word in new if word not in known]
+                if unknown:
+                    known.update(zip(unknown, align(unknown)))
+                    kept += sum(map(len, unknown))
+                for word in new:
+                    numbers[word] = len(words)
+                    words.append(known[word])
+                if kept > KEPT_LETTERS:
+                    known, kept = {}, 0
+                found = list(map(numbers.__getitem__, parts))
+                written = [words[i][4] for i in found]
                 if None in written:
-                    found = written = []
-                numbers += found
+                    found = []
+                used += found
                 rows.append((doc.as_py(), len(found), hashlib.sha256(
                     ";".join(written).encode()).hexdigest() if found else ""))
-                if len(numbers) >= CHUNK_WORDS:
-                    yield _chunk(words, rows, numbers)
-                    words, rows, numbers = Words(align), [], []
+                letters += len(text or "")
+                if letters > CHUNK_LETTERS:
+                    yield _chunk(words, rows, used)
+                    numbers, words, used, rows, letters = {}, [], [], [], 0
         if rows:
-            yield _chunk(words, rows, numbers)
+            yield _chunk(words, rows, used)
     return run
 
 
-def _chunk(words: Words, rows: list[tuple[int, int, str]], numbers: list[int]) -> pa.RecordBatch:
+def _chunk(words: list[Word], rows: list[tuple[int, int, str]], numbers: list[int]) -> pa.RecordBatch:
     """A row of CHUNK for documents (doc_id, n_words, digest) and the numbers of their words."""
     used = np.array(numbers, np.int32)
-    counts = np.array([word[:4] for word in words.found], np.int64).reshape(-1, 4)
-    linked = np.fromiter(chain.from_iterable(word[5] for word in words.found), np.int64)
+    counts = np.array([word[:4] for word in words], np.int64).reshape(-1, 4)
+    linked = np.fromiter(chain.from_iterable(word[5] for word in words), np.int64)
     pairs, links = np.unique(linked, return_inverse=True)
     times = np.zeros(len(pairs), np.int64)
     np.add.at(times, links, np.repeat(np.bincount(used, minlength=len(counts)), counts[:, 3]))
