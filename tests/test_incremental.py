@@ -10,10 +10,9 @@ from tillstar.operators.star import build_star
 from tillstar.plans.incremental import (
     IncrementalWarehouse,
     landing_day,
-    read_landing,
-    stage_landings,
     with_landing_day,
 )
+from tillstar.sources.change_log import ChangeLog
 from tillstar.sources.warehouse import LoadRefused
 
 
@@ -39,11 +38,11 @@ def test_each_day_equals_a_full_refresh(spark):
                                               date="3/1/2024")])))
     sales = parse_sales(raw)
     root = tempfile.mkdtemp(prefix="tillstar-inc-")
-    days = stage_landings(sales, f"{root}/landed")
-    assert days == [d1, d2, d3]
     wh = IncrementalWarehouse(spark, f"{root}/warehouse")
+    days = wh.land(with_landing_day(sales))
+    assert days == [d1, d2, d3]
     for day in days + [d2]:
-        wh.append(day, read_landing(spark, f"{root}/landed", day))
+        wh.commit(day)
         landed = sales.where(landing_day(F.col("source_file"), F.col("landed_at"))
                              <= max(wh.landed))
         full = build_star(landed)
@@ -62,11 +61,12 @@ def test_days_may_arrive_out_of_order(spark):
         raw = part if raw is None else raw.unionByName(part)
     sales = parse_sales(raw)
     root = tempfile.mkdtemp(prefix="tillstar-inc-")
-    stage_landings(sales, f"{root}/landed")
     for n in range(1, 5):
         # A day committed before is given again and must change nothing.
         for day in {days[0], days[n - 1]}:
-            IncrementalWarehouse(spark, root).append(day, read_landing(spark, f"{root}/landed", day))
+            wh = IncrementalWarehouse(spark, root)
+            wh.land(with_landing_day(sales).where(F.col("landing_date") == day))
+            wh.commit(day)
         landed = sales.where(landing_day(F.col("source_file"), F.col("landed_at")).isin(days[:n]))
         full, got = build_star(landed), IncrementalWarehouse(spark, root).star()
         assert _same(full.dim_product, got.dim_product)
@@ -78,8 +78,41 @@ def test_a_refused_day_changes_nothing(spark):
     good, bad = dt.date(2024, 4, 1), dt.date(2024, 4, 2)
     root = tempfile.mkdtemp(prefix="tillstar-inc-")
     wh = IncrementalWarehouse(spark, root)
-    wh.append(good, with_landing_day(parse_sales(_day(spark, good, [dict(branch="A")]))))
+    wh.land(with_landing_day(parse_sales(_day(spark, good, [dict(branch="A")]))))
+    wh.commit(good)
+    wh.land(with_landing_day(parse_sales(_day(spark, bad, [dict(branch=None)]))))
     with pytest.raises(LoadRefused, match="2024-04-02"):
-        wh.append(bad, with_landing_day(parse_sales(_day(spark, bad, [dict(branch=None)]))))
+        wh.commit(bad)
     again = IncrementalWarehouse(spark, root)
     assert again.landed == {good} and again.star().fact.count() == 1
+
+
+def test_a_product_line_without_prices_is_refused_unless_earlier_days_have_some(spark):
+    d1, d2, d3 = (dt.date(2024, 4, d) for d in (1, 2, 3))
+    wh = IncrementalWarehouse(spark, tempfile.mkdtemp(prefix="tillstar-inc-"))
+    sales = parse_sales(_day(spark, d1, [dict()]).unionByName(_day(spark, d2, [dict(unit_price="NA")])).unionByName(
+        _day(spark, d3, [dict(product_line="Garden", unit_price="NA")])))
+    assert wh.land(with_landing_day(sales)) == [d1, d2, d3]
+    with pytest.raises(LoadRefused):
+        wh.commit(d3)
+    wh.commit(d1)
+    wh.commit(d2)
+    assert wh.star().fact.count() == 2
+
+
+def test_folded_days_count_once_also_after_reopening(spark):
+    root, schema = tempfile.mkdtemp(prefix="tillstar-log-"), "k string, n long"
+
+    def log():
+        return ChangeLog(spark, root, schema, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), fold_every=2)
+
+    days = [dt.date(2024, 5, d) for d in range(1, 6)]
+    assert log().land(spark.createDataFrame(
+        [(k, 10 ** i, day) for i, day in enumerate(days) for k in "ab"], "k string, n long, landing_date date")) == days
+    for i, day in enumerate(days, 1):
+        reopened = log()
+        reopened.commit(day)
+        assert sorted(map(tuple, reopened.state().collect())) == [("a", int("1" * i)), ("b", int("1" * i))]
+    assert log().folded == 4
+    log().commit(days[0])
+    assert log().days == days

@@ -22,7 +22,9 @@ DAYPARTS = {"morning": (9, 12), "afternoon": (13, 17), "evening": (18, 21)}
 
 
 def daily(fact: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (keys, date) partial sums of the fact."""
+    """Per (keys, date) partial sums of the fact, or of finer such sums."""
+    if DAILY_SUMS <= set(fact.columns):
+        return merged_daily(fact, keys)
     total = money(F.col("total"))
     parts = [
         F.count(F.lit(1)).alias("n"),
@@ -40,6 +42,17 @@ def daily(fact: DataFrame, keys: list[str]) -> DataFrame:
     return fact.groupBy(*keys, "date").agg(*parts)
 
 
+#: The partial sums that :func:`daily` gives, besides the largest total.
+DAILY_SUMS = {"n", "rev", "rev_n", "rating_sum", "rating_n",
+              *[f"{band}_{part}" for band in DAYPARTS for part in ("sum", "n", "rows")]}
+
+
+def merged_daily(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Partial sums per (keys, date) added up from finer ones."""
+    return parts.groupBy(*keys, "date").agg(
+        *[F.sum(c).alias(c) for c in parts.columns if c in DAILY_SUMS], F.max("max_total").alias("max_total"))
+
+
 def _ratio(num: Column, den: Column) -> Column:
     return exact_quotient(num, den)
 

@@ -29,8 +29,8 @@ def star_view(star: Star) -> DataFrame:
     return f.select(*VIEW_COLUMNS)
 
 
-def sales_view(sales: DataFrame) -> DataFrame:
-    """Typed sales rows as the fact would hold them, keyed by names."""
+def sales_view(sales: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed sales rows as the fact would hold them, keyed by names; ``extra`` columns are carried."""
     cols = []
     for name in VIEW_COLUMNS:
         c = F.col(name)
@@ -41,7 +41,7 @@ def sales_view(sales: DataFrame) -> DataFrame:
         elif name in FACT_NUMBER_FILL:
             c = F.coalesce(c, F.lit(0.0))
         cols.append(c.alias(name))
-    return sales.select(*cols)
+    return sales.select(*cols, *extra)
 
 
 def known_products(view: DataFrame) -> DataFrame:

@@ -1,20 +1,16 @@
 """Incremental warehouse refresh, one landing day at a time.
 
 After every committed day the warehouse equals a full refresh over all lines
-landed so far, whatever order the days arrive in, while only the new day's
-lines are read:
+landed so far, whatever order the days arrive in:
 
 * sales are stored once, under their landing day, with the names of their
-  product line and store and their rank inside a block of their source file;
-* a snapshot per commit holds what the keys follow from: exact sums per product
-  line, the first position of each store and the number of lines per block. A
-  new day is merged into it, so dimensions may shift without a stored sale
-  being rewritten;
-* reading attaches the keys: the snapshot gives the dimensions, and each
-  block's offset plus the rank gives the dense ``sales_id``.
-
-The snapshot is a single file written last, so it is the commit point. Sales of
-a stopped increment are ignored until the day is redone, which replaces them.
+  product line and store;
+* a change log holds what the keys follow from: exact sums per product line, the
+  first position of each store and the number of lines per block of a source
+  file. A new day adds its own small change, so dimensions may shift without a
+  stored sale being rewritten;
+* reading attaches the keys: the log's state gives the dimensions, and each
+  block's offset plus the rank inside it gives the dense ``sales_id``.
 """
 
 from __future__ import annotations
@@ -22,8 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +27,6 @@ from tillstar.operators.keys import DEFAULT_BLOCK_ROWS, prefix_offsets
 from tillstar.operators.quality import utc_date
 from tillstar.operators.star import (
     FACT_COLUMNS,
-    INPUT_ORDER,
     PRODUCT_SET,
     STORE_SET,
     Star,
@@ -43,44 +37,37 @@ from tillstar.operators.star import (
     store_keys,
 )
 from tillstar.session import new_run_dir
+from tillstar.sources.change_log import ChangeLog, write_days
 from tillstar.sources.extracts import read_pos
 from tillstar.sources.warehouse import LoadRefused
 
 LANDING_DAY = r"landed=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 BLOCK = f"coalesce(floor(source_line / {DEFAULT_BLOCK_ROWS}), -1) AS block"
-REFUSED = "warehouse load refused"
 MEASURES = ["unit_price", "cogs", "gross_margin_percentage"]
 
-# Snapshot rows by ``_gid``: a product line, a store (name and city) or a block
-# of a source file.
+# Change rows by ``_gid``: a product line, a store (name and city) or a block of
+# a source file.
 BLOCK_SET = 5
-SNAPSHOT_KEYS = ["_gid", "name", "city", "block"]
-SNAPSHOT_SCHEMA = (
+CHANGE_KEYS = ["_gid", "name", "city", "block"]
+CHANGE_SCHEMA = (
     "_gid long, name string, city string, block long, "
     "_first struct<source_file: string, source_line: long>, "
-    + "".join(f"_{c}_sum decimal(38,4), _{c}_n long, " for c in MEASURES)
-    + "lines long, landed_from date, landed_to date")
-# The three snapshot rows to which one sale adds.
+    + "".join(f"_{c}_sum decimal(38,4), _{c}_n long, " for c in MEASURES) + "lines long")
+# The three change rows to which one sale adds.
 SALE_ROWS = [
     f"""stack(3, {PRODUCT_SET}L, product_line, NULL, NULL, {STORE_SET}L, branch, city, NULL,
               {BLOCK_SET}L, source_file, NULL, block) AS (_gid, name, city, block)""",
     "struct(source_file, source_line) AS _first",
     *[e for c in MEASURES for e in (f"CAST(CAST({c} AS DECIMAL(18,4)) AS DECIMAL(38,4)) AS _{c}_sum",
                                     f"CAST({c} IS NOT NULL AS LONG) AS _{c}_n")],
-    "1L AS lines", "landing_date AS landed_from", "landing_date AS landed_to"]
+    "1L AS lines"]
 MERGED_ROWS = ["min(_first) AS _first",
-               *[e for c in MEASURES for e in (f"CAST(sum(_{c}_sum) AS DECIMAL(38,4)) AS _{c}_sum",
-                                               f"sum(_{c}_n) AS _{c}_n")],
-               "sum(lines) AS lines", "min(landed_from) AS landed_from", "max(landed_to) AS landed_to"]
-# Stops the write of a snapshot in which a row breaks a rule.
-CHECKED_GID = f"""CASE WHEN CASE _gid
-    WHEN {PRODUCT_SET} THEN name IS NOT NULL AND {" * ".join(f"_{c}_n" for c in MEASURES)} = 0
-    WHEN {STORE_SET} THEN name IS NULL OR city IS NULL
-    ELSE landed_from != landed_to END
-  THEN CAST(raise_error('{REFUSED}') AS LONG) ELSE _gid END AS _gid"""
+               *[e for c in MEASURES for e in (f"sum(_{c}_sum) AS _{c}_sum", f"sum(_{c}_n) AS _{c}_n")],
+               "sum(lines) AS lines"]
+# Rows that would give a dimension a NULL.
+INCOMPLETE = f"""CASE _gid WHEN {PRODUCT_SET} THEN name IS NOT NULL AND {" * ".join(f"_{c}_n" for c in MEASURES)} = 0
+    WHEN {STORE_SET} THEN name IS NULL OR city IS NULL ELSE false END"""
 LANDED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("landing_date", T.DateType())])
-SALES_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("block", T.LongType()),
-                             T.StructField("rank", T.IntegerType())])
 
 
 def landing_day(source_file: Column, landed_at: Column) -> Column:
@@ -95,71 +82,68 @@ def with_landing_day(sales: DataFrame) -> DataFrame:
         .select(*LANDED_SCHEMA.fieldNames())
 
 
+def merged_changes(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.groupBy(*CHANGE_KEYS, *more).agg(*map(F.expr, MERGED_ROWS))
+
+
 class IncrementalWarehouse:
     """A warehouse folder refreshed one landing day at a time by a single writer."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.commit = self._last_commit()
-        self.landed = {r[0] for r in self._snapshot().where(F.col("_gid") == BLOCK_SET)
-                       .select("landed_from").distinct().collect()}
-
-    def _last_commit(self) -> int:
-        try:
-            return self.spark.read.parquet(f"{self.root}/snapshots").agg(F.max("commit")).first()[0]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return 0
-
-    def _snapshot(self) -> DataFrame:
-        if not self.commit:
-            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(
-            f"{self.root}/snapshots/commit={self.commit}")
-
-    def append(self, day: dt.date, lines: DataFrame) -> None:
-        """Commit the typed sales that landed on ``day``; a committed day is left as it is.
-
-        ``lines`` carry that day as ``landing_date`` (see :func:`with_landing_day`).
+        self.spark, self.root = spark, root.rstrip("/")
+        self.log = ChangeLog(spark, f"{self.root}/log", CHANGE_SCHEMA, merged_changes)
+        self._doubtful = self._incomplete_days()
+
+    @property
+    def landed(self) -> set[dt.date]:
+        """The committed days."""
+        return set(self.log.days)
+
+    def _incomplete_days(self) -> set[dt.date]:
+        rows = self.log.landed().where(INCOMPLETE).select("landing_date").distinct().collect()
+        return {r[0] for r in rows}
+
+    def _sales(self) -> DataFrame:
+        return self.spark.read.schema(LANDED_SCHEMA).parquet(f"{self.root}/sales")
+
+    def land(self, sales: DataFrame) -> list[dt.date]:
+        """Store typed sales under their ``landing_date`` (see :func:`with_landing_day`).
+
+        Returns the landed days that wait for their commit, in order. A day must
+        land whole; a day that is committed already is left as it is.
+        """
+        write_days(sales.where(~F.col("landing_date").isin(self.log.days)), f"{self.root}/sales")
+        waiting = self._sales().where(~F.col("landing_date").isin(self.log.days))
+        days = self.log.land(merged_changes(
+            waiting.selectExpr("*", BLOCK).selectExpr("landing_date", *SALE_ROWS), "landing_date"))
+        self._doubtful = self._incomplete_days()
+        return days
+
+    def commit(self, day: dt.date) -> None:
+        """Take a landed day into the warehouse; a committed day changes nothing.
 
         Raises :class:`~tillstar.sources.warehouse.LoadRefused`, and changes
-        nothing, if a dimension would get a NULL or if lines of one file block
-        landed on different days, which would repeat a ``sales_id``.
+        nothing, if a dimension would get a NULL.
         """
-        if day in self.landed:
-            return
-        blocked = lines.selectExpr("*", BLOCK)
-        rank = F.expr("row_number() OVER (PARTITION BY source_file, block ORDER BY source_line)")
-        blocked.select(*SALES_SCHEMA.fieldNames()[:-1], rank.alias("rank")).write.mode(
-            "overwrite").parquet(f"{self.root}/sales/landing_date={day}")
-        merged = self._snapshot().unionAll(blocked.selectExpr(*SALE_ROWS)).groupBy(
-            *SNAPSHOT_KEYS).agg(*map(F.expr, MERGED_ROWS))
-        try:
-            merged.selectExpr(CHECKED_GID, "* EXCEPT (_gid)").coalesce(1).write.mode(
-                "overwrite").parquet(f"{self.root}/snapshots/commit={self.commit + 1}")
-        except PySparkException as error:
-            if REFUSED in str(error):
-                raise LoadRefused(f"{REFUSED}: landing day {day}") from error
-            raise
-        self.commit += 1
-        self.landed.add(day)
+        # Only days that have such rows themselves can cause one.
+        if day in self._doubtful and not self.log.state(also=day).where(INCOMPLETE).isEmpty():
+            raise LoadRefused(f"warehouse load refused: landing day {day}")
+        self.log.commit(day)
 
     def star(self) -> Star:
         """The warehouse as of the last commit."""
-        snapshot = self._snapshot()
+        state = materialize(self.log.state())
         dim_product = checked_broadcast(materialize(
-            product_keys(snapshot.withColumnRenamed("name", "product_line"))))
+            product_keys(state.withColumnRenamed("name", "product_line"))))
         dim_store = checked_broadcast(materialize(
-            store_keys(snapshot.withColumnRenamed("name", "branch"))))
-        blocks = materialize(snapshot.where(F.col("_gid") == BLOCK_SET).select(
-            F.col("name").alias("file"), F.col("block").alias("_block"), "lines"))
+            store_keys(state.withColumnRenamed("name", "branch"))))
+        blocks = state.where(F.col("_gid") == BLOCK_SET).select(
+            F.col("name").alias("file"), F.col("block").alias("_block"), "lines")
         offsets = checked_broadcast(materialize(prefix_offsets(
             blocks, [F.col("file").asc_nulls_first(), F.col("_block").asc()], "lines", "offset")))
-        sales = (self.spark.read.schema(T.StructType([*SALES_SCHEMA.fields, T.StructField(
-                    "landing_date", T.DateType())])).parquet(f"{self.root}/sales")
-                 .where(F.col("landing_date").isin(sorted(self.landed))))
+        rank = F.expr("row_number() OVER (PARTITION BY source_file, block ORDER BY source_line)")
+        sales = self._sales().where(F.col("landing_date").isin(self.log.days)).selectExpr(
+            "*", BLOCK).withColumn("rank", rank)
         numbered = sales.join(offsets, F.col("source_file").eqNullSafe(F.col("file"))
                               & (F.col("block") == F.col("_block"))).withColumn(
             "sales_id", (F.col("offset") + F.col("rank")).cast("long"))
@@ -167,23 +151,6 @@ class IncrementalWarehouse:
         return Star(dim_product, dim_store, fact.select(*FACT_COLUMNS))
 
 
-def stage_landings(sales: DataFrame, path: str) -> list[dt.date]:
-    """Store typed sales by landing day, so that an increment reads only its day.
-
-    Returns the days in order: one date per day reaches the driver.
-    """
-    (with_landing_day(sales).hint("rebalance", "landing_date")
-     .write.partitionBy("landing_date").parquet(path))
-    stored = sales.sparkSession.read.parquet(path)
-    return [r[0] for r in stored.select("landing_date").distinct().orderBy("landing_date").collect()]
-
-
-def read_landing(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
-    """The staged sales of one landing day."""
-    return spark.read.schema(LANDED_SCHEMA).option("basePath", path).parquet(
-        f"{path}/landing_date={day}")
-
-
 def incremental_table_counts(wh: IncrementalWarehouse) -> DataFrame:
     star = wh.star()
     parts = []
@@ -200,8 +167,7 @@ def incremental_append_by_landing_day(spark: SparkSession, folder: str) -> DataF
 
     Each day is committed on its own; the result equals a full refresh.
     """
-    root = new_run_dir(spark, "incremental")
-    wh = IncrementalWarehouse(spark, f"{root}/warehouse")
-    for day in stage_landings(parse_sales(read_pos(spark, folder)), f"{root}/landed"):
-        wh.append(day, read_landing(spark, f"{root}/landed", day))
+    wh = IncrementalWarehouse(spark, new_run_dir(spark, "incremental"))
+    for day in wh.land(with_landing_day(parse_sales(read_pos(spark, folder)))):
+        wh.commit(day)
     return incremental_table_counts(wh)
