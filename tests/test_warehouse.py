@@ -1,3 +1,4 @@
+import datetime as dt
 import tempfile
 
 import pytest
@@ -7,7 +8,13 @@ from rows import EDGE_SALES, raw_frame
 from tillstar.operators.clean import parse_sales
 from tillstar.operators.star import Star, build_star
 from tillstar.plans import reports as R
-from tillstar.plans.loading import export_reports, run_sql_report, sql_file
+from tillstar.plans.loading import (
+    current_warehouse,
+    export_reports,
+    load_deliveries,
+    run_sql_report,
+    sql_file,
+)
 from tillstar.sources import warehouse as W
 from tillstar.sources.report_files import (
     STORE_REPORT_SCHEMA,
@@ -52,6 +59,52 @@ def test_refused_load_keeps_previous_warehouse(spark):
     assert _rows(W.read_warehouse(spark, root).fact) == before
 
 
+def test_published_versions_stay_readable(spark):
+    root = _root()
+    W.load_warehouse(_star(spark, EDGE_SALES[:3]), root, source="first")
+    W.load_warehouse(_star(spark), root, source="second")
+    assert [(v.number, v.source) for v in W.published_versions(spark, root)] == [(1, "first"), (2, "second")]
+    assert W.read_warehouse(spark, root, 1).fact.count() == 3
+    assert W.read_warehouse(spark, root).fact.count() == 8
+
+
+def test_an_unpublished_version_is_not_read(spark):
+    root = _root()
+    with pytest.raises(FileNotFoundError):
+        W.read_warehouse(spark, root)
+    W.load_warehouse(_star(spark), root)
+    W.write_tables(_star(spark, EDGE_SALES[:2]), f"{root}/versions/stopped")
+    assert W.read_warehouse(spark, root).fact.count() == 8
+
+
+def test_jobs_share_a_warehouse_until_the_export_changes(spark):
+    folder = _root()
+    table = f"{folder}/pos_transactions.parquet"
+    raw_frame(spark, EDGE_SALES).write.parquet(table)
+    first = W.published_versions(spark, current_warehouse(spark, folder))[-1]
+    assert W.published_versions(spark, current_warehouse(spark, folder))[-1] == first
+    raw_frame(spark, EDGE_SALES[:1]).write.mode("append").parquet(table)
+    root = current_warehouse(spark, folder)
+    assert W.published_versions(spark, root)[-1].number == first.number + 1
+    assert W.read_warehouse(spark, root).fact.count() == 9
+
+
+def test_a_refused_delivery_is_left_out_from_then_on(spark):
+    landings = [[dict(total="10")] * 2, [dict(city="")], [dict(total="0.005")], [dict(total="3")]]
+    raw = None
+    for month, rows in enumerate(landings, 1):
+        landed = dt.datetime(2024, month, 28, tzinfo=dt.timezone.utc)
+        part = raw_frame(spark, rows, f"pos/{month}.csv").withColumn("landed_at", F.lit(landed))
+        raw = part if raw is None else raw.unionByName(part)
+    root, sales = _root(), parse_sales(raw)
+    expected = [(1, "published", 2, 1, 2, 20.0), (2, "refused", 1, 1, 2, 20.0),
+                (3, "published", 1, 3, 3, 20.01), (4, "published", 1, 4, 4, 23.01)]
+    for _ in range(2):  # loading all deliveries again changes nothing
+        found = load_deliveries(spark, sales, root).drop("landing_month").collect()
+        assert [tuple(r) for r in found] == expected
+        assert [v.number for v in W.published_versions(spark, root)] == [1, 3, 4]
+
+
 def test_duplicate_keys_refuse_the_load(spark):
     root = _root()
     star = _star(spark)

@@ -17,6 +17,7 @@ from tillstar.operators.star import build_star
 from tillstar.operators.views import star_view
 from tillstar.plans import reports as R
 from tillstar.plans.build import sales_rows
+from tillstar.plans.loading import current_warehouse
 from tillstar.plans.sql_text import (
     CLEAN_SQL,
     STAR_SQL_PREFIX,
@@ -173,15 +174,15 @@ def grain_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
-    """NOT NULL, primary-key and foreign-key violations of the built star."""
-    star = build_star(sales_rows(spark, folder))
+    """NOT NULL, primary-key and foreign-key violations of the stored warehouse."""
+    star = W.read_warehouse(spark, current_warehouse(spark, folder))
     return Q.constraint_violations(star.dim_product, star.dim_store, star.fact)
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Checks that the fact, dimensions and reports agree with the raw extract."""
+    """Checks that the stored fact, dimensions and reports agree with the raw extract."""
     raw = read_pos(spark, folder)
-    star = build_star(sales_rows(spark, folder))
+    star = W.read_warehouse(spark, current_warehouse(spark, folder))
     fact = star.fact
     by_store = R.store_groups(star_view(star))
     product_report = R.sales_by_product_line(star)

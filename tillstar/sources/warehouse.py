@@ -1,17 +1,19 @@
-"""The Parquet warehouse: validated full refresh, reading back and auditing.
+"""The Parquet warehouse: checked versions, reading back and auditing.
 
-A refresh checks NOT NULL on the dimensions and key uniqueness on all three
-tables before anything is replaced; a refused load leaves the previous
-warehouse untouched. Tables are then replaced whole (dimensions first), so a
-rerun after a stopped refresh overwrites every leftover and ends exactly as
-one clean run.
+A load writes the three tables to a new version, checks NOT NULL on the
+dimensions and key uniqueness on all tables there, and then publishes them
+together by one small file. Readers follow that file, so they never see half a
+load; a refused or stopped one leaves the last published version in place. Earlier
+versions stay readable.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,37 @@ BLOCKING_RULES = {("dim_product", "not_null"), ("dim_product", "primary_key"),
 
 
 class LoadRefused(RuntimeError):
-    """The star failed a NOT NULL or primary-key check; nothing was written."""
+    """The star failed a NOT NULL or primary-key check; readers keep the version before."""
 
 
-def table_location(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{table}"
+class Version(NamedTuple):
+    """A published version: its number, the folder of its tables and what it was loaded from."""
+
+    number: int
+    folder: str
+    source: str
+
+
+def published_versions(spark: SparkSession, root: str) -> list[Version]:
+    """All published versions in order, one small row each."""
+    try:
+        rows = spark.read.schema("number int, folder string, source string").parquet(f"{root}/published")
+        return sorted(Version(r["number"], r["folder"], r["source"]) for r in rows.collect())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def read_tables(spark: SparkSession, folder: str) -> Star:
+    """The tables of one version."""
+    return Star(*(spark.read.parquet(f"{folder}/{table}") for table in TABLES))
+
+
+def write_tables(star: Star, folder: str) -> None:
+    """Write the tables of one version, dimensions first."""
+    for table, df in zip(TABLES, (star.dim_product, star.dim_store, star.fact)):
+        df.write.parquet(f"{folder}/{table}")
 
 
 def blocking_violations(star: Star) -> dict[tuple[str, str], int]:
@@ -42,42 +70,55 @@ def blocking_violations(star: Star) -> dict[tuple[str, str], int]:
     return {(r["table_name"], r["rule"]): r["violations"] for r in rows}
 
 
-def load_warehouse(star: Star, root: str) -> str:
-    """Validate, then replace ``dim_product``, ``dim_store`` and ``fact_sales``.
+def load_warehouse(star: Star, root: str, source: str = "", number: int | None = None) -> str:
+    """Write the star as a new version and publish it if its stored tables pass the checks.
 
-    The fact is persisted while it is validated so that it is computed once;
-    if a task is lost, Spark recomputes only the missing blocks from lineage.
+    ``source`` says what it was loaded from. Versions are numbered from 1 unless
+    a higher ``number`` is given.
     """
-    fact = star.fact.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        problems = blocking_violations(Star(star.dim_product, star.dim_store, fact))
-        if problems:
-            detail = ", ".join(f"{t}.{r}: {n}" for (t, r), n in sorted(problems.items()))
-            raise LoadRefused(f"warehouse load refused ({detail})")
-        star.dim_product.write.mode("overwrite").parquet(table_location(root, "dim_product"))
-        star.dim_store.write.mode("overwrite").parquet(table_location(root, "dim_store"))
-        fact.write.mode("overwrite").parquet(table_location(root, "fact_sales"))
-    finally:
-        fact.unpersist()
+    spark, root = star.fact.sparkSession, root.rstrip("/")
+    before = published_versions(spark, root)
+    latest = before[-1].number if before else 0
+    number = number or latest + 1
+    if number <= latest:
+        raise ValueError(f"version {number} is not above the published version {latest}")
+    folder = f"{root}/versions/{uuid.uuid4().hex}"
+    write_tables(star, folder)
+    problems = blocking_violations(read_tables(spark, folder))
+    if problems:
+        detail = ", ".join(f"{t}.{r}: {n}" for (t, r), n in sorted(problems.items()))
+        raise LoadRefused(f"warehouse load refused ({detail})")
+    spark.range(0, 1, 1, 1).select(F.lit(folder).alias("folder"), F.lit(source).alias("source")).write.mode(
+        "overwrite").parquet(f"{root}/published/number={number}")
     return root
 
 
-def read_warehouse(spark: SparkSession, root: str) -> Star:
-    """The stored tables; Spark broadcasts dimensions below its size threshold."""
-    return Star(*(spark.read.parquet(table_location(root, t)) for t in TABLES))
+def read_warehouse(spark: SparkSession, root: str, number: int | None = None) -> Star:
+    """The tables of the latest published version, or of the one with this number.
+
+    Spark broadcasts dimensions below its size threshold.
+    """
+    versions = [v for v in published_versions(spark, root.rstrip("/")) if number in (None, v.number)]
+    if not versions:
+        raise FileNotFoundError(f"no published warehouse{f' version {number}' if number else ''} in {root}")
+    return read_tables(spark, versions[-1].folder)
 
 
 def register_views(spark: SparkSession, root: str) -> None:
     """Expose the stored tables to SQL under their table names."""
-    for t in TABLES:
-        spark.read.parquet(table_location(root, t)).createOrReplaceTempView(t)
+    for t, df in zip(TABLES, _tables(spark, root)):
+        df.createOrReplaceTempView(t)
+
+
+def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    star = read_warehouse(spark, root)
+    return star.dim_product, star.dim_store, star.fact
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """table_name, row_count and column_count of the stored tables."""
     parts = []
-    for t in TABLES:
-        df = spark.read.parquet(table_location(root, t))
+    for t, df in zip(TABLES, _tables(spark, root)):
         parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                      .select(F.lit(t).alias("table_name"), "row_count",
                              F.lit(len(df.columns)).cast("bigint").alias("column_count")))
@@ -87,8 +128,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 def table_audit(spark: SparkSession, root: str) -> DataFrame:
     """table_name, row_count and stored column names (joined by ', ')."""
     parts = []
-    for t in TABLES:
-        df = spark.read.parquet(table_location(root, t))
+    for t, df in zip(TABLES, _tables(spark, root)):
         parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                      .select(F.lit(t).alias("table_name"), "row_count",
                              F.lit(", ".join(df.columns)).alias("columns")))
@@ -98,12 +138,10 @@ def table_audit(spark: SparkSession, root: str) -> DataFrame:
 def write_fact_by_month(fact: DataFrame, path: str) -> str:
     """Write the fact partitioned by sale month (NULL dates in their own partition).
 
-    Rows are sorted by month inside each task so every task keeps one open
-    file at a time; months are never funnelled into single tasks, so a busy
-    month cannot make one straggler.
+    Rows are brought together by month, and a busy month is split over tasks, so
+    that each month has few files but no straggler.
     """
-    (fact.withColumn("month", month_start(F.col("date")))
-         .sortWithinPartitions("month")
+    (fact.withColumn("month", month_start(F.col("date"))).hint("rebalance", "month")
          .write.mode("overwrite").partitionBy("month").parquet(path))
     return path
 
