@@ -24,6 +24,26 @@ def test_plans_use_every_piece_once(seed):
     assert sum(t for t, _ in plan) <= 1.05 * bound + 2
 
 
+def plain_best_fit(pieces, capacity):
+    """Sequences used if each piece, longest first, goes where it fits tightest."""
+    left = []
+    for piece in sorted(pieces, reverse=True):
+        space = min((s for s in left if s >= piece), default=capacity)
+        if space in left and space >= piece and any(s >= piece for s in left):
+            left.remove(space)
+        left.append(space - piece)
+    return len(left)
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_never_more_sequences_than_plain_best_fit(seed):
+    rng = random.Random(seed)
+    pieces = [min(100, int(rng.paretovariate(0.7)) * rng.randrange(1, 9)) for _ in range(rng.choice([9, 80, 900]))]
+    plain, counts = plain_best_fit(pieces, 100), Counter(pieces)
+    assert sum(times for times, _ in packing.best_fit(counts, 100)) == plain
+    assert sum(times for times, _ in packing.pack_lengths(counts, 100)) <= plain
+
+
 def test_a_perfect_plan_is_found():
     # Best fit alone needs three sequences here.
     assert sum(t for t, _ in packing.pack_lengths({6: 1, 5: 1, 4: 1, 3: 1, 2: 1}, 10)) == 2

@@ -111,3 +111,9 @@ def test_wrapped_and_unnamed_licenses(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = sorted((r.doc_id, r.start, r.license) for r in licenses.license_notices(docs).collect())
     assert found == [(0, 0, "GPL-3.0"), (1, 0, "CC-BY-4.0"), (2, 0, "MIT"), (4, 0, "MIT"), (4, 22, "Apache-2.0")]
+
+
+def test_two_stretches_together_can_pay_for_a_switch():
+    # Each half gains less than a switch over the third language, both together more.
+    scores = np.array([[10.8, 0, 0], [0, 10.8, 0]])
+    assert language.best_labels(scores, 12).tolist() == [0, 1]

@@ -112,14 +112,15 @@ def train(docs: DataFrame, switch: float = 12.0, foreign: float = 20.0) -> Model
 def best_labels(scores: np.ndarray, switch: float) -> np.ndarray:
     """The best language number per word, for word scores (word x language).
 
-    If no stretch of words gains more than one switch costs over the language
-    that is best for the whole text, that language is the best for every word;
-    only other texts take the word by word search.
+    If no stretch of words gains more than half a switch costs over the language
+    that is best for the whole text, that language is the best for every word:
+    a path with n switches has at most n + 1 such stretches. Only other texts take
+    the word by word search.
     """
     best = int(scores.sum(axis=0).argmax())
     gain = np.cumsum(scores - scores[:, [best]], axis=0)
     low = np.minimum.accumulate(np.vstack([np.zeros(gain.shape[1]), gain[:-1]]), axis=0)
-    if (gain - low).max() <= switch:
+    if (gain - low).max() <= switch / 2:
         return np.full(len(scores), best)
     value, back = scores[0].tolist(), []
     for row in scores[1:].tolist():

@@ -6,14 +6,14 @@ of lengths, whatever the size of the corpus, and says how often each filling is
 used; the pieces then take their places in parallel.
 
 The plan is bin completion: around the largest piece left, the undominated
-fillings of the remaining space are tried, tightest first. The first descent
-gives best-fit packing; the search then backs up to look for a plan with fewer
-sequences and leaves a branch once its waste rules that out.
+fillings of the remaining space are tried, tightest first. The best-fit plan is
+the one to beat, and a branch is left once its waste rules out fewer sequences.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -131,21 +131,54 @@ def _dominates(one: Filling, other: Filling) -> bool:
     return len(a) >= len(b) and all(x >= y for x, y in zip(a, b))
 
 
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, Filling]]:
+    """(times, filling) of best-fit decreasing: the longest pieces first, each where it fits tightest.
+
+    Sequences with the same pieces are handled together, whatever their number.
+    """
+    plan: dict[int, Counter[Filling]] = defaultdict(Counter)  # by the space left
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+
+        def fill(space: int, filling: Filling, times: int, each: int) -> int:
+            """Put ``each`` pieces in so many sequences; returns how many pieces that were."""
+            if filling:
+                plan[space][filling] -= times
+                if not plan[space][filling]:
+                    del plan[space][filling]
+            plan[space - each * length][filling + (length,) * each] += times
+            return times * each
+
+        for space in sorted(s for s in plan if s >= length) + [capacity]:
+            # With a piece in it, a sequence is the tightest for the next one too.
+            each = space // length
+            if not left:
+                break
+            for filling, times in list(plan[space].items()) if space < capacity else [((), left)]:
+                full = min(times, left // each)
+                if full:
+                    left -= fill(space, filling, full, each)
+                if left and full < times:  # the last pieces fill one more sequence in part
+                    left -= fill(space, filling, 1, left)
+    return [(times, filling) for same in plan.values() for filling, times in same.items()]
+
+
 def pack_lengths(counts: dict[int, int], capacity: int, nodes: int = 4_000,
                  most: int = 400) -> list[tuple[int, Filling]]:
     """(times, filling) such that every length is used as often as counted.
 
+    The search starts from the best-fit plan and only replaces it by a better one.
     A filling is used as often as the counts allow before the next is chosen,
     so the plan stays short for any counts. The search ends at the lower bound
     (all tokens, rounded up to whole sequences) or after ``nodes`` steps.
     """
     total = sum(n * c for n, c in counts.items())
     bound = -(-total // capacity)
-    best: list[tuple[int, Filling]] | None = None
-    fewest = float("inf")
+    best = best_fit(counts, capacity)
+    fewest = sum(times for times, _ in best)
     # Each entry: what is left, sequences used, space wasted, the plan so far.
     todo = [({n: c for n, c in counts.items() if c > 0}, 0, 0, ())]
-    while todo and fewest > bound and (nodes > 0 or best is None):
+    while todo and fewest > bound and nodes > 0:
         nodes -= 1
         left, used, waste, plan = todo.pop()
         if -(-(total + waste) // capacity) >= fewest:
@@ -163,7 +196,7 @@ def pack_lengths(counts: dict[int, int], capacity: int, nodes: int = 4_000,
             branches.append((after, used + times, waste + times * (capacity - sum(chosen)),
                              (plan, times, chosen)))
         todo += branches[::-1]
-    return best or []
+    return best
 
 
 def _unrolled(plan: tuple) -> list[tuple[int, Filling]]:
