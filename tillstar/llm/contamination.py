@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.documents import without_documents
+
 #: ASCII characters other than letters and digits separate words.
 _PLAIN = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
 #: Items are searched in groups of about so many characters, one scan each.
@@ -158,7 +160,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
     Rows without an id are kept, as a match can't name them.
     """
-    leaks = benchmark_matches(docs, benchmark, **options).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(leaks, (docs["doc_id"] == F.col("_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
+    return without_documents(docs, benchmark_matches(docs, benchmark, **options).where("doc_id IS NOT NULL"))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillstar.llm.documents import same_document, whole_rows
 from tillstar.llm.hashing import permuted, shingle_hashes, words
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -358,19 +359,18 @@ def cut_repeated_passages(docs: DataFrame, **options) -> DataFrame:
     ``docs``; n_chars, where there is one, follows the new text. Documents of
     which no word is left are dropped, all others stay.
     """
-    spans = repeated_passages(docs, **options).groupBy("doc_id", "version").agg(
-        F.collect_set(F.struct("start", "end")).alias("_spans")).select(
-            F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "_spans")
+    spans = repeated_passages(docs, **options).where("doc_id IS NOT NULL").groupBy(
+        "doc_id", F.col("version").alias("text_key")).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     @F.udf("string", useArrow=True)
     def cut(text: str | None, found: list | None) -> str | None:
         return without_spans(text, [(x["start"], x["end"]) for x in found]) if found else text
 
-    joined = docs.join(spans, (docs["doc_id"] == F.col("_id"))
-                       & (F.hash(docs["text"]) == F.col("_version")), "left")
-    changed = joined.select(*[cut("text", "_spans").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                            F.col("_spans").isNotNull().alias("_cut"))
+    joined = whole_rows(docs).join(spans, same_document(F.hash("document.text")), "left")
+    changed = joined.select(F.col("document").withField("text", cut("document.text", "spans")).alias("document"),
+                            F.col("spans").isNotNull().alias("changed"))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(
-            F.col("_cut"), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return changed.where(~F.col("_cut") | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("_cut")
+        n_chars = F.when(F.col("changed"), F.length("document.text").cast(
+            docs.schema["n_chars"].dataType)).otherwise(F.col("document.n_chars"))
+        changed = changed.withColumn("document", F.col("document").withField("n_chars", n_chars))
+    return changed.where(~F.col("changed") | F.col("document.text").rlike(r"[^\x20\x09-\x0D]")).select("document.*")

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillstar.llm.documents import without_documents
+
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -198,7 +200,4 @@ def document_verdicts(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that ``document_verdicts`` keeps, with their own columns."""
-    rejected = document_verdicts(docs, labels, **options).where(~F.col("kept")).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
+    return without_documents(docs, document_verdicts(docs, labels, **options).where(~F.col("kept")))

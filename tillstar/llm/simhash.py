@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected_components
+from tillstar.llm.documents import without_documents
 from tillstar.llm.hashing import joined_shingle_hashes, words
 
 ALL_BITS = 2**64 - 1
@@ -210,7 +211,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     an id stay too, as nothing tells them apart.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(extra, (docs["doc_id"] == F.col("_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
+    return without_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
