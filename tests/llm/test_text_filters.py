@@ -115,5 +115,5 @@ def test_wrapped_and_unnamed_licenses(spark):
 
 def test_two_stretches_together_can_pay_for_a_switch():
     # Each half gains less than a switch over the third language, both together more.
-    scores = np.array([[10.8, 0, 0], [0, 10.8, 0]])
+    scores = np.array([[10.8, -20, 0], [-20, 10.8, 0]])
     assert language.best_labels(scores, 12).tolist() == [0, 1]
