@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["pos_transactions", "franchise_sales_extract", "branch_summaries",
+TABLES = ["pos_transactions", "franchise_sales_extract", "branch_summaries", "basket_lines", "card_replacements",
           "store_line_counts"]
 
 
