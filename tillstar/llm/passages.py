@@ -12,8 +12,9 @@ stretches that the windows name, and what is returned passed that comparison.
 Every window is linked to the first one with its hash, never to all others, so
 the work grows with the text and not with the square of a passage's copies.
 Where more than two windows share a hash, as around a stock phrase, the first
-may come from another context. The text around those is therefore linked again
-by each of its shingles and by each run of the wanted length.
+may come from another context. The text around those is therefore linked again by
+single shingles and by long runs of them. Of ``NEIGHBOURS`` that follow each other,
+the one with the smallest hash is taken, so a copy has the same ones.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from tillstar.llm.hashing import permuted, shingle_hashes, words
 SPACE = r"[\x20\x09-\x0D]+"
 #: Documents whose windows are linked with each other before they are sent on.
 BATCH_DOCS = 2000
+#: Of so many shingles or runs in a row, one at least links the text around common windows.
+NEIGHBOURS = 8
 WINDOW = "doc_id long, version int, centre int, before int, after int"
 LINKED = f"key long, {WINDOW}, source struct<{WINDOW}>, copies int"
 
@@ -42,10 +45,23 @@ def compact_windows(values: np.ndarray, least: int) -> Iterator[tuple[int, int,
     todo = [(0, len(values))]
     while todo:
         left, right = todo.pop()
-        if right - left >= least:
-            centre = left + int(values[left:right].argmin())
-            yield left, centre, right
-            todo += [(left, centre), (centre + 1, right)]
+        if right - left < least:
+            continue
+        part = values[left:right]
+        for centre in (left + np.flatnonzero(part == part.min())).tolist():  # all at once in periodic text
+            if right - left >= least:
+                yield left, centre, right
+            todo.append((left, centre))
+            left = centre + 1
+        todo.append((left, right))
+
+
+def smallest_neighbours(hashes: np.ndarray) -> np.ndarray:
+    """Places that hold the smallest of some ``NEIGHBOURS`` hashes in a row."""
+    if len(hashes) <= NEIGHBOURS:
+        return np.arange(len(hashes))
+    rows = np.lib.stride_tricks.sliding_window_view(permuted(hashes, 2), NEIGHBOURS)
+    return np.unique(rows.argmin(axis=1) + np.arange(len(rows)))
 
 
 def window_rows(docs: DataFrame, min_words: int, shingle_words: int, functions: int) -> DataFrame:
@@ -108,8 +124,14 @@ def linked(batch: pa.RecordBatch, rows: np.ndarray) -> pa.RecordBatch:
 
 
 def context_rows(docs: DataFrame, links: DataFrame, least: int, shingle_words: int) -> DataFrame:
-    """Rows like those of ``window_rows`` for all shingles, and all runs of ``least``
-    shingles, in the text around windows whose hash more than two have."""
+    """Rows like those of ``window_rows`` for shingles, and runs of them, in the text
+    around windows whose hash more than two have.
+
+    Runs are so long that every stretch of ``least`` shingles holds ``NEIGHBOURS`` of
+    them: equal stretches share a run, however common their parts are. A row names
+    only the text near it, since the rest of a longer passage has rows of its own.
+    """
+    length = max(least - NEIGHBOURS + 1, 1)
     around = links.where("copies > 2").groupBy("doc_id", "version").agg(F.collect_set(F.struct(
         (F.col("centre") - F.least("before", F.lit(least - 1))).alias("from"),
         (F.col("centre") + F.least("after", F.lit(least - 1)) + 1).alias("to"))).alias("around"))
@@ -125,14 +147,17 @@ def context_rows(docs: DataFrame, links: DataFrame, least: int, shingle_words: i
                     np.add.at(inside, ranges.values.field("from").to_numpy(), 1)
                     np.add.at(inside, ranges.values.field("to").to_numpy(), -1)
                     inside = np.cumsum(inside)[:-1] > 0
-                    runs = permuted(hashes[:len(hashes) - least + 1], 1)
-                    for i in range(1, least):
+                    runs = permuted(hashes[:len(hashes) - length + 1], 1)
+                    for i in range(1, length):
                         runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + len(runs)]
-                    full = np.convolve(inside, np.ones(least, np.int64), "valid") == least
-                    for keys, places in ((hashes, np.flatnonzero(inside)), (runs, np.flatnonzero(full))):
+                    full = np.convolve(inside, np.ones(length, np.int64), "valid") == length
+                    for keys, wanted in ((hashes, inside), (runs, full)):
+                        places = smallest_neighbours(keys)
+                        places = places[wanted[places]]
                         size = len(places)
                         found.append(np.column_stack([
-                            np.zeros(size, np.int64), places, np.full(size, len(hashes)), np.full(size, row),
+                            np.maximum(places - least + 1, 0), places,
+                            np.minimum(places + least, len(hashes)), np.full(size, row),
                             keys[places].view(np.int64)]))
                 yield linked(batch, np.concatenate(found))
 
