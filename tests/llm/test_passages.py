@@ -70,3 +70,19 @@ def test_copies_are_found_behind_stock_text_of_other_documents(spark):
     twice = spark.createDataFrame([(1, alone), (2, f"{alone} {text(42, 200)} {alone}")], "doc_id long, text string")
     spans = passages.repeated_passages(twice.repartition(2, "doc_id")).collect()
     assert {(r.doc_id, r.start, r.end) for r in spans} == {(2, 0, 60), (2, 260, 320)}
+
+
+def test_a_stretch_is_compared_once_however_many_distances_join_it(monkeypatch):
+    rng, compared, shared_part = random.Random(1), [], passages.shared_part
+    line = text(40, 12).encode().split()
+    # Two made-up texts that repeat a line, with one to three other words between.
+    one, two = ([word for i in range(20) for word in [*line, *[b"%s%d" % (name, i)] * rng.randint(1, 3)]]
+                for name in (b"a", b"b"))
+
+    def counted(*stretches):
+        compared.append(tuple(x.tobytes() for x in stretches))
+        return shared_part(*stretches)
+
+    monkeypatch.setattr(passages, "shared_part", counted)
+    list(passages.matching_spans(one, two, 5, 46, 0.8))
+    assert 0 < len(compared) == len(set(compared))
