@@ -3,6 +3,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -81,3 +82,13 @@ def test_groups_are_cut_at_common_ends():
 
 def test_no_documents(spark, files):
     assert alignment.align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
+
+
+def test_a_task_holds_one_stored_chunk_at_a_time(spark, files, tmp_path, monkeypatch):
+    monkeypatch.setattr(alignment, "new_run_dir", lambda *_: str(tmp_path))
+    text = "ab " * (alignment.CHUNK_LETTERS // 3 + 1)
+    docs = spark.range(0, 3, 1, 1).selectExpr("id AS doc_id", f"'{text}' AS text")
+    found = alignment.align_tokenizers(docs, *files).collect()
+    assert len(found) == 3 and len({tuple(r)[1:] for r in found}) == 1
+    stored = [pq.ParquetFile(f).metadata for f in tmp_path.glob("chunks/*.parquet")]
+    assert [(m.num_rows, m.num_row_groups) for m in stored] == [(3, 3)]
