@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tillstar.operators.keys import first_seen_keys, sequence_ids, sorted_keys
+from tillstar.operators.keys import first_seen_keys, position, sequence_ids, sorted_keys, with_offsets
 
 
 def test_sequence_ids_match_brute_force(spark):
@@ -42,6 +42,15 @@ def test_first_sequence_ids_equal_the_start_of_all(spark):
             sorted(every.where(F.col("id") <= n).collect(), key=lambda r: r["id"])
 
 
+def test_positions_sort_like_the_order_columns(spark):
+    rows = [(f, n) for f in (None, "", "a", "b") for n in (None, 0, 3, 4, 5, 11, 11)]
+    df = spark.createDataFrame(rows, "f string, n long").repartition(3)
+    placed = with_offsets(df, ["f", "n"], block_rows=4).withColumn("p", position("n", 4)).collect()
+    found = sorted(placed, key=lambda r: r.p)
+    assert [(r.f, r.n) for r in found] == rows
+    assert len({r.p for r in found}) == len(set(rows))
+
+
 def test_first_seen_keys(spark):
     rows = [("x.csv", 5, "B", "N"), ("x.csv", 3, "A", "N"), ("w.csv", 9, "C", "S"),
             ("x.csv", 4, "B", "N"), ("x.csv", 3, "A", "N")]
