@@ -103,3 +103,10 @@ def test_count_anomalies(spark):
                  for r in X.count_anomalies(raw, "t").collect())
     assert got == [("-1", "non_positive", 1), ("0", "non_positive", 2),
                    ("2.9", "fractional", 1), ("many", "not_numeric", 1)]
+
+
+def test_one_large_line_is_expanded_by_several_tasks(spark):
+    rows = X.expand_counts(X.prepared_summary(_summary(spark, [("Toys", "N", "B1", "90000", "10", "7")])))
+    per_task = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 90000
+    assert len(per_task) > 1
