@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from tillstar.functions.parsing import (
     parse_quantity,
     parse_time,
 )
-from tillstar.operators.clean import CLEAN_COLUMNS, clean_transactions
+from tillstar.operators.clean import CLEAN_COLUMNS, clean_transactions, parse_sales
+from tillstar.sources.extracts import POS_TRANSACTIONS_SCHEMA
 
 
 def _one(spark, expr, values):
@@ -88,3 +90,17 @@ def test_normalize_headers_job(spark, data_root):
     assert [r[0] for r in rows] == list(range(1, 21))
     assert all(normalize_header(r[2]) == r[2] for r in rows)
     assert rows[8] == (9, "tax_5", "tax_5") and rows[-1] == (20, "landed_at", "landed_at")
+
+
+def test_generated_parsing_code_is_small_enough_to_be_compiled(spark, capsys):
+    raw = spark.range(1).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in POS_TRANSACTIONS_SCHEMA])
+    parse_sales(spark.createDataFrame(raw.collect(), POS_TRANSACTIONS_SCHEMA)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_dates_with_more_text_around_them_are_null(spark):
+    rows = spark.createDataFrame([("1/2/2023",), ("2023-01-02",), ("1/2/2023\n",), (" 1/2/2023",), ("2/30/2024",),
+                                  ("2024-13-01",), ("2/29/2024",)], "d string")
+    assert [r[0] and str(r[0]) for r in rows.select(parse_date(F.col("d"))).collect()] == [
+        "2023-01-02", "2023-01-02", None, None, None, None, "2024-02-29"]
