@@ -62,4 +62,4 @@ def forecast_revenue(sales: DataFrame, horizon: int = 28, half_life: int = 182)
 
 def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Four weeks of daily revenue per store, for staffing and orders, beside a backtest."""
-    return forecast_revenue(current_sales(sales_rows(spark, folder)))
+    return forecast_revenue(current_sales(sales_rows(spark, folder), ["city", "branch", "date", "total"]))
